@@ -33,9 +33,9 @@ def norm(v):
             return "NaN"
         if math.isinf(f):
             return f
-        return round(f, 6)
+        return float(f"{f:.10g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.10g}")
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (bool, np.bool_)):

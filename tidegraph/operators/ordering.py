@@ -35,7 +35,7 @@ def range_width(df: DataFrame, order_col: str, target_rows: int = 1_000_000) ->
 
 
 def with_range(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor(F.col(order_col) / F.lit(width)))
+    return df.withColumn(BUCKET, F.expr(f"CAST(`{order_col}` AS BIGINT) div {int(width)}"))
 
 
 def _key_match(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
