@@ -10,7 +10,7 @@ import importlib
 
 from .compare import assert_same, duck, rows_of_duck, rows_of_spark
 
-MODULE_NAMES = ["batch", "joins", "text_jobs", "windows", "temporal", "alerts", "graph_jobs"]
+MODULE_NAMES = ["batch", "joins", "text_jobs", "windows", "temporal", "alerts", "graph_jobs", "streams", "udf_jobs"]
 MODULES = [importlib.import_module(f"tidegraph.plans.{n}") for n in MODULE_NAMES
            if importlib.util.find_spec(f"tidegraph.plans.{n}") is not None]
 
