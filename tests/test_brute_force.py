@@ -105,3 +105,64 @@ def test_json_encode_round_trip(spark, sf001):
     orig = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")).select(
         "seq", "sensor_id", "reading_ms", "temperature")
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def parse_feed_by_hand(rows):
+    import re
+    good = []
+    seen = set()
+    integer = re.compile(r"[+-]?[0-9]{1,18}")
+    decimal = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+    for r in rows:
+        pos = (r["topic"], r["kafka_partition"], r["kafka_offset"])
+        if r["topic"] not in ("temperature_csv", "reading_json") or r["value"] is None or pos in seen:
+            continue
+        seen.add(pos)
+        try:
+            text = r["value"].decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        if r["topic"] == "temperature_csv":
+            parts = text.split(",")
+            while len(parts) > 1 and parts[-1] == "":
+                parts.pop()
+            if text != "" and all(p == "" for p in parts):
+                parts = []
+            parts = [p.strip(" \t\n\x0b\f\r") for p in parts]
+            if len(parts) == 3 and parts[0] and integer.fullmatch(parts[1]) and decimal.fullmatch(parts[2]):
+                good.append(pos + (parts[0], int(parts[1]) * 1000, float(parts[2])))
+        else:
+            x = decode_by_hand(r["value"])
+            try:
+                obj = json.loads(text, parse_constant=_reject_constant)
+            except ValueError:
+                continue
+            if not x["valid"] or x["sensor"] is None or x["ts"] is None or x["temp"] is None:
+                continue
+            if obj.get("unit") not in (None, "C"):
+                continue
+            good.append(pos + (x["sensor"], x["ts"], x["temp"]))
+    return good
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_feed_readings_ingest(spark, which):
+    from tidegraph.plans import streams
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    got = [tuple(norm(x) for x in r) for r in streams.feed_readings_ingest(spark, d).collect()]
+    want = [tuple(norm(x) for x in r) for r in parse_feed_by_hand(table(which, "feed_messages"))]
+    assert_same(got, want, "feed_readings_ingest")
+
+
+def test_apply_scalar_product_key(spark, sf001):
+    import unicodedata
+    from tidegraph.plans import udf_jobs
+    got = {(r.order_id, r.product_key) for r in udf_jobs.apply_scalar(spark, sf001).collect()}
+    want = set()
+    for r in table("sf0.01", "order_events"):
+        p = r["product"]
+        if p is not None:
+            t = unicodedata.normalize("NFKD", p.replace(" ", " "))
+            p = " ".join("".join(c for c in t if not unicodedata.combining(c)).casefold().split())
+        want.add((r["order_id"], p))
+    assert got == want
