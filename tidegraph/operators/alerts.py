@@ -127,8 +127,8 @@ def early_results(df: DataFrame, keys: Sequence[str], arrival: str, value: str,
     """
     w = width or ordering.range_width(df, arrival)
     ranged = ordering.with_range(df.select(*keys, arrival, value), arrival, w)
-    ranked = ordering.running_aggregate(ranged, list(keys), [arrival], F.lit(1), "rows_seen", "count")
-    summed = ordering.running_aggregate(ranked, list(keys), [arrival], value, "running_total", "sum")
+    summed = ordering.running_aggregates(ranged, list(keys), [arrival],
+                                         [(F.lit(1), "rows_seen", "count"), (value, "running_total", "sum")])
     early = summed.where(F.col("rows_seen") % F.lit(every) == 0).select(
         *keys, F.col("rows_seen").cast("bigint").alias("rows_seen"),
         F.col("running_total").cast("bigint").alias("running_total"), F.lit(False).alias("is_final"))

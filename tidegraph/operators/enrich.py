@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import concurrent.futures as cf
 import glob
 import os
@@ -67,10 +68,15 @@ def async_lookup(df: DataFrame, lookup: Callable[[object], object], key_col: str
                 keys = pdf[key_col].tolist()
                 results: list = [None] * len(keys)
                 if ordered:
-                    for start in range(0, len(keys), capacity):
-                        futs = [pool.submit(fn, k) for k in keys[start:start + capacity]]
-                        for i, fut in enumerate(futs):
-                            results[start + i] = fut.result(timeout=timeout_s)
+                    window: collections.deque = collections.deque()
+                    for i, k in enumerate(keys):
+                        if len(window) == capacity:
+                            j, fut = window.popleft()
+                            results[j] = fut.result(timeout=timeout_s)
+                        window.append((i, pool.submit(fn, k)))
+                    while window:
+                        j, fut = window.popleft()
+                        results[j] = fut.result(timeout=timeout_s)
                     out = pdf.copy()
                     out[out_col] = results
                     yield out

@@ -90,23 +90,37 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``inclusive=False`` leaves the current row out. Nulls are skipped; a running
     max with nothing seen yet is null, a running sum or count is 0.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    agg = {"sum": F.sum, "max": F.max, "count": F.count}[how]
+    return running_aggregates(df, keys, order, [(value, out_col, how)], inclusive)
+
+
+def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       specs: Sequence[tuple[Column | str, str, str]], inclusive: bool = True) -> DataFrame:
+    """Several running aggregates ``(value, out_col, how)`` in one scan and one summary join."""
     frame_end = Window.currentRow if inclusive else -1
     in_range = (Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
                 .rowsBetween(Window.unboundedPreceding, frame_end))
-    vname = "_scan_v"
-    out = df.withColumn(vname, v).withColumn("_local", agg(vname).over(in_range))
-    summary = df.withColumn(vname, v).groupBy(*keys, BUCKET).agg(agg(vname).alias("_tot"))
     across = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry_agg = F.max if how == "max" else F.sum
-    summary = summary.withColumn("_carry", carry_agg("_tot").over(across)).drop("_tot")
-    out = _attach(out, summary, keys, ["_carry"])
-    if how == "max":
-        total = F.greatest(F.col("_carry"), F.col("_local"))
-    else:
-        total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    return out.withColumn(out_col, total).drop(vname, "_local", "_carry")
+    fns = {"sum": F.sum, "max": F.max, "count": F.count}
+    out, base, tot_cols, carry_cols = df, df, [], []
+    for i, (value, _, how) in enumerate(specs):
+        v = F.col(value) if isinstance(value, str) else value
+        out = out.withColumn(f"_v{i}", v)
+        base = base.withColumn(f"_v{i}", v)
+        out = out.withColumn(f"_local{i}", fns[how](f"_v{i}").over(in_range))
+        tot_cols.append(fns[how](f"_v{i}").alias(f"_tot{i}"))
+    summary = base.groupBy(*keys, BUCKET).agg(*tot_cols)
+    for i, (_, _, how) in enumerate(specs):
+        carry = F.max if how == "max" else F.sum
+        summary = summary.withColumn(f"_carry{i}", carry(f"_tot{i}").over(across))
+        carry_cols.append(f"_carry{i}")
+    out = _attach(out, summary, keys, carry_cols)
+    for i, (_, name, how) in enumerate(specs):
+        if how == "max":
+            total = F.greatest(F.col(f"_carry{i}"), F.col(f"_local{i}"))
+        else:
+            total = F.coalesce(F.col(f"_carry{i}"), F.lit(0)) + F.coalesce(F.col(f"_local{i}"), F.lit(0))
+        out = out.withColumn(name, total).drop(f"_v{i}", f"_local{i}", f"_carry{i}")
+    return out
 
 
 def rank_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], out_col: str,

@@ -203,16 +203,21 @@ SELECT v, make_timestamp(us - us % 20000000)::TIMESTAMPTZ, make_timestamp(us - u
 
 
 def sensor_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly temperature profile per sensor with its kind and the readings above its alarm level."""
-    r = (read_table(spark, base_dir, "sensor_readings").dropDuplicates(["seq"])
+    """Hourly temperature profile per sensor with its kind and the readings above its alarm level.
+
+    Readings are shuffled once, by (sensor, hour): redeliveries (equal seq) fall
+    into the same partition, so dropping them and aggregating need no further
+    exchange. The 600-row register is joined by broadcast.
+    """
+    r = (read_table(spark, base_dir, "sensor_readings")
          .where(usable_temperature() & (F.col("temperature") != -999.0)))
+    h = win.tumbling(r, "reading_ms", HOUR_MS).repartition("sensor_id", "_ws")
+    once = h.dropDuplicates(["sensor_id", "_ws", "seq"])
     sites = read_table(spark, base_dir, "sensor_sites").select("sensor_id", "kind", "alarm_c")
-    j = r.join(sites, "sensor_id", "left")
-    h = win.tumbling(j, "reading_ms", HOUR_MS)
-    agg = h.groupBy("sensor_id", "_ws").agg(
-        F.first("kind", ignorenulls=True).alias("kind"), F.count(F.lit(1)).alias("n"),
-        F.min("temperature").alias("min_t"), F.max("temperature").alias("max_t"), F.avg("temperature").alias("avg_t"),
-        F.count(F.when(F.col("temperature") > F.col("alarm_c"), 1)).alias("n_over"))
+    j = once.join(F.broadcast(sites), "sensor_id", "left")
+    agg = j.groupBy("sensor_id", "_ws", "kind").agg(
+        F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_t"), F.max("temperature").alias("max_t"),
+        F.avg("temperature").alias("avg_t"), F.count(F.when(F.col("temperature") > F.col("alarm_c"), 1)).alias("n_over"))
     return agg.select("sensor_id", F.timestamp_millis("_ws").alias("window_start"), "kind", "n", "min_t", "max_t",
                       "avg_t", "n_over")
 
