@@ -158,7 +158,10 @@ def _site_lookup(spark: SparkSession, base_dir: str):
 def reading_site_lookup_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading enriched by a concurrent site lookup, results in input order."""
     readings = read_table(spark, base_dir, "sensor_readings").select("seq", "sensor_id", "reading_ms")
-    ordered_input = readings.sortWithinPartitions("seq")
+    # Contiguous seq ranges per task keep "input order" meaningful; a fixed task
+    # count keeps the Python lookups spread even when the data is small.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered_input = readings.repartitionByRange(tasks, "seq").sortWithinPartitions("seq")
     return enrich.async_lookup(ordered_input, None, "sensor_id", "sites", "array<string>",
                                ordered=True, make_lookup=_site_lookup(spark, base_dir))
 
