@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import ordering
@@ -33,12 +33,16 @@ def count_batches(counts: DataFrame, n_col: str, batch_size: int = 2) -> DataFra
 def delta_evict(df: DataFrame, keys: Sequence[str], arrival: str, value: str, threshold: float) -> DataFrame:
     """Drop rows lying ``threshold`` or more below the value of the group's latest arrival.
 
-    The difference is signed: rows above the latest value stay. The group is one
-    key's window, so its size is bounded by the window length.
+    The difference is signed: rows above the latest value stay. The latest value
+    per group is a small aggregate (partially aggregated before its shuffle) that
+    is joined back, so a hot group is split by the join rather than sorted in
+    one task.
     """
-    w = Window.partitionBy(*keys)
-    last = F.max_by(F.col(value), F.col(arrival)).over(w)
-    return df.withColumn("_last", last).where(~(F.col("_last") - F.col(value) >= F.lit(threshold))).drop("_last")
+    last = df.groupBy(*keys).agg(F.max_by(F.col(value), F.col(arrival)).alias("_last"))
+    last = last.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_last")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    j = df.join(last, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
+    return j.where(~(F.col("_last") - F.col(value) >= F.lit(threshold))).drop("_last")
 
 
 def gather_alerts(df: DataFrame, keys: Sequence[str], arrival: str, values: Sequence[str], size: int,
