@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -55,3 +56,27 @@ def test_live_sessions_match_batch(spark, sf001):
            .select("user_id", "session_start", "session_end", "n_orders", "n_amounts", "total"))
     want = windows.user_session_amount(spark, sf001).drop("avg_amount")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_live_rise_alerts_match_batch(spark, sf001):
+    from tidegraph.operators.alerts import rise_alerts
+    from tidegraph.streaming.stateful import rise_alert_stream
+    # Readings stamped at the epoch itself are behind a live query's initial
+    # watermark and are dropped as late, so both sides leave them out.
+    readings = pq.read_table(os.path.join(sf001, "sensor_readings.parquet")).filter(
+        pa.compute.greater(pa.compute.field("reading_ms"), 0))
+    base = tempfile.mkdtemp(prefix="replay-")
+    folder = os.path.join(base, "in")
+    os.makedirs(folder)
+    pq.write_table(readings, os.path.join(folder, "part-0.parquet"))
+    # A made-up closing reading far in the future moves the watermark past every deadline.
+    closing = pa.Table.from_pylist([{"seq": 2**62, "sensor_id": "closing", "reading_ms": FAR, "temperature": 0.0}],
+                                   schema=readings.schema)
+    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
+    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    run_available(rise_alert_stream(s), os.path.join(base, "out"), os.path.join(base, "ck"))
+    got = spark.read.parquet(os.path.join(base, "out")).where("sensor_id <> 'closing'")
+    batch = spark.read.parquet(os.path.join(folder, "part-0.parquet")).where("temperature IS NOT NULL AND NOT isnan(temperature)")
+    want = rise_alerts(batch, "sensor_id", "reading_ms", "seq", "temperature", 1_000)
+    missing = want.exceptAll(got).collect()
+    assert got.exceptAll(want).count() == 0 and not missing, missing

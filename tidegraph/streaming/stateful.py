@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,3 +65,83 @@ def threshold_alert_stream(orders: DataFrame, threshold: int = 100, size: int =
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return (orders.select("user_id", "order_id", "amount").groupBy("user_id")
             .transformWithStateInPandas(ThresholdAlertProcessor(threshold, size), ALERT_SCHEMA, "append", "none"))
+
+
+class RiseAlertProcessor(StatefulProcessor):
+    """Alerts when a key's value rises and then does not fall for ``hold_ms`` (event time).
+
+    State per key: the last value, and the pending deadline with the rise that
+    set it. Within a micro-batch a key's rows are taken in (time, tiebreak) order
+    and a pending deadline fires before the first row later than it; an
+    event-time timer fires it when the key stays silent and the watermark passes.
+    """
+
+    def __init__(self, key_col: str, time_col: str, tiebreak: str, value_col: str, hold_ms: int = 1_000):
+        self.key_col, self.time_col, self.tiebreak, self.value_col, self.hold_ms = \
+            key_col, time_col, tiebreak, value_col, hold_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", StructType([StructField("v", DoubleType())]))
+        self.pending = handle.getValueState(
+            "pending", StructType([StructField("deadline", LongType()), StructField("rise", LongType())]))
+
+    def _emit(self, key, deadline, rise):
+        return (key, deadline, rise)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values([self.time_col, self.tiebreak], kind="stable")
+        prev = self.last.get()[0] if self.last.exists() else None
+        deadline, rise = self.pending.get() if self.pending.exists() else (None, None)
+        old_deadline = deadline
+        out = []
+        for t, v in zip(batch[self.time_col], batch[self.value_col]):
+            t = int(t)
+            if deadline is not None and t > deadline:
+                out.append((key[0], deadline, rise))
+                deadline, rise = None, None
+            if prev is None or v < prev:
+                deadline, rise = None, None
+            elif v > prev and deadline is None:
+                deadline, rise = t + self.hold_ms, t
+            prev = float(v)
+        self.last.update((prev,))
+        if old_deadline is not None and old_deadline != deadline:
+            self.handle.deleteTimer(old_deadline)
+        if deadline is None:
+            self.pending.clear()
+        else:
+            self.pending.update((deadline, rise))
+            if deadline != old_deadline:
+                self.handle.registerTimer(deadline)
+        if out:
+            yield pd.DataFrame(out, columns=[self.key_col, "alert_ms", "rise_ms"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.pending.exists():
+            deadline, rise = self.pending.get()
+            if deadline == expiredTimerInfo.getExpiryTimeInMs():
+                self.pending.clear()
+                yield pd.DataFrame([(key[0], deadline, rise)], columns=[self.key_col, "alert_ms", "rise_ms"])
+
+    def close(self) -> None:
+        pass
+
+
+def rise_alert_stream(readings: DataFrame, key_col: str = "sensor_id", time_col: str = "reading_ms",
+                      tiebreak: str = "seq", value_col: str = "temperature", hold_ms: int = 1_000,
+                      delay: str = "0 seconds") -> DataFrame:
+    """Rise alerts over a live reading stream with value state and event-time timers.
+
+    The stream's event time is ``time_col`` (epoch ms); rows behind the
+    watermark are dropped by Spark, so the stream agrees with the batch job for
+    rows that arrive within ``delay``.
+    """
+    spark = readings.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    usable = readings.where(F.col(value_col).isNotNull() & ~F.isnan(value_col))
+    timed = usable.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", delay)
+    schema = f"{key_col} string, alert_ms bigint, rise_ms bigint"
+    return (timed.select(key_col, time_col, tiebreak, value_col, "_event_ts").groupBy(key_col)
+            .transformWithStateInPandas(RiseAlertProcessor(key_col, time_col, tiebreak, value_col, hold_ms),
+                                        schema, "append", "EventTime"))
