@@ -166,3 +166,15 @@ def test_apply_scalar_product_key(spark, sf001):
             p = " ".join("".join(c for c in t if not unicodedata.combining(c)).casefold().split())
         want.add((r["order_id"], p))
     assert got == want
+
+
+def test_quarantine_summary_accounts_for_every_message(spark, sf001):
+    from pyspark.sql import functions as F
+    from tidegraph.plans import streams
+    summary = streams.feed_quarantine_summary(spark, sf001)
+    bad = summary.agg(F.sum("messages")).first()[0]
+    good = streams.feed_readings_ingest(spark, sf001).count()
+    fm = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet"))
+    total = (fm.where(F.col("topic").isin("temperature_csv", "reading_json") & F.col("value").isNotNull())
+             .select("topic", "kafka_partition", "kafka_offset").distinct().count())
+    assert bad + good == total

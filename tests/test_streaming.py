@@ -80,3 +80,25 @@ def test_live_rise_alerts_match_batch(spark, sf001):
     want = rise_alerts(batch, "sensor_id", "reading_ms", "seq", "temperature", 1_000)
     missing = want.exceptAll(got).collect()
     assert got.exceptAll(want).count() == 0 and not missing, missing
+
+
+def test_live_inactivity_counts_match_batch(spark, sf001):
+    from tidegraph.operators.alerts import inactivity_counts
+    from tidegraph.streaming.stateful import inactivity_stream
+    orders = pq.read_table(os.path.join(sf001, "order_events.parquet")).filter(
+        pa.compute.greater(pa.compute.field("event_ms"), 0))
+    base = tempfile.mkdtemp(prefix="replay-")
+    folder = os.path.join(base, "in")
+    os.makedirs(folder)
+    pq.write_table(orders, os.path.join(folder, "part-0.parquet"))
+    # A made-up closing order of a made-up user, far in the future.
+    closing = pa.Table.from_pylist([{"order_id": 2**62, "user_id": -1, "product": None, "amount": None,
+                                     "event_ms": FAR}], schema=orders.schema)
+    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
+    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    run_available(inactivity_stream(s), os.path.join(base, "out"), os.path.join(base, "ck"))
+    got = spark.read.parquet(os.path.join(base, "out")).where("user_id <> -1")
+    want = inactivity_counts(spark.read.parquet(os.path.join(folder, "part-0.parquet")), "user_id", "event_ms",
+                             "order_id", 60_000)
+    missing = want.exceptAll(got).collect()
+    assert got.exceptAll(want).count() == 0 and not missing, missing[:5]

@@ -145,3 +145,62 @@ def rise_alert_stream(readings: DataFrame, key_col: str = "sensor_id", time_col:
     return (timed.select(key_col, time_col, tiebreak, value_col, "_event_ts").groupBy(key_col)
             .transformWithStateInPandas(RiseAlertProcessor(key_col, time_col, tiebreak, value_col, hold_ms),
                                         schema, "append", "EventTime"))
+
+
+class InactivityProcessor(StatefulProcessor):
+    """Emits a key's running row count each time ``timeout_ms`` of event time pass without a row.
+
+    State per key: the count (never reset) and the pending deadline. A row exactly
+    on the deadline is counted first and moves it.
+    """
+
+    def __init__(self, key_col: str, time_col: str, tiebreak: str, timeout_ms: int):
+        self.key_col, self.time_col, self.tiebreak, self.timeout_ms = key_col, time_col, tiebreak, timeout_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
+        self.deadline = handle.getValueState("deadline", StructType([StructField("t", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values([self.time_col, self.tiebreak], kind="stable")
+        n = self.count.get()[0] if self.count.exists() else 0
+        deadline = self.deadline.get()[0] if self.deadline.exists() else None
+        old = deadline
+        out = []
+        for t in batch[self.time_col]:
+            t = int(t)
+            if deadline is not None and t > deadline:
+                out.append((key[0], deadline, n))
+            n += 1
+            deadline = t + self.timeout_ms
+        self.count.update((n,))
+        self.deadline.update((deadline,))
+        if old is not None and old != deadline:
+            self.handle.deleteTimer(old)
+        if deadline != old:
+            self.handle.registerTimer(deadline)
+        if out:
+            yield pd.DataFrame(out, columns=[self.key_col, "emit_ms", "count"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.deadline.exists() and self.deadline.get()[0] == expiredTimerInfo.getExpiryTimeInMs():
+            self.deadline.clear()
+            yield pd.DataFrame([(key[0], expiredTimerInfo.getExpiryTimeInMs(), self.count.get()[0])],
+                               columns=[self.key_col, "emit_ms", "count"])
+
+    def close(self) -> None:
+        pass
+
+
+def inactivity_stream(events: DataFrame, key_col: str = "user_id", time_col: str = "event_ms",
+                      tiebreak: str = "order_id", timeout_ms: int = 60_000, delay: str = "0 seconds") -> DataFrame:
+    """Inactivity counts over a live stream with value state and event-time timers."""
+    spark = events.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    timed = events.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", delay)
+    key_type = dict(events.dtypes)[key_col]
+    schema = f"{key_col} {key_type}, emit_ms bigint, count bigint"
+    return (timed.select(key_col, time_col, tiebreak, "_event_ts").groupBy(key_col)
+            .transformWithStateInPandas(InactivityProcessor(key_col, time_col, tiebreak, timeout_ms),
+                                        schema, "append", "EventTime"))
