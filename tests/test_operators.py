@@ -119,13 +119,13 @@ def test_routes_match_exactly(spark):
 
 
 def test_group_first_and_top_n(spark):
-    rows = [(1, 0, "Hadoop"), (1, 1, "Spark"), (1, 2, "Flink"), (2, 3, "Java"), (2, 4, "Spring Boot"),
-            (3, 5, "Linux"), (4, 6, "VUE")]
+    rows = [(1, 0, "delta"), (1, 1, "kilo"), (1, 2, "bravo"), (2, 3, "echo"), (2, 4, "golf club"),
+            (3, 5, "lima"), (4, 6, "papa")]
     df = spark.createDataFrame(rows, "k int, seq int, topic string")
     first = {r.topic for r in rel.group_first_n(df, ["k"], 2, [F.col("seq")]).collect()}
-    assert first == {"Hadoop", "Spark", "Java", "Spring Boot", "Linux", "VUE"}
+    assert first == {"delta", "kilo", "echo", "golf club", "lima", "papa"}
     top = [r.topic for r in rel.group_top_n(df, ["k"], 2, [F.col("topic").desc()]).where("k = 1").orderBy("rank").collect()]
-    assert top == ["Spark", "Hadoop"]
+    assert top == ["kilo", "delta"]
 
 
 def small_graph(spark):
