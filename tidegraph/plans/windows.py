@@ -11,7 +11,9 @@ from ..functions.time import parse_epoch_ms
 from ..operators import relational as rel
 from ..operators import windows as win
 from ..session import scratch_path
+from ..sources import streams
 from ..sources.tables import read_table
+from ..streaming.runner import run_updates
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
@@ -151,10 +153,19 @@ def word_feed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def socket_word_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
-    """Word counts per 5 s window of arrival time over the word feed."""
-    t = word_feed_tokens(spark, base_dir).withColumn("window_start", win.tumble_ts(F.col("broker_ts"), size_ms))
+    """Word counts per 5 s window of arrival time, as a streaming query over the word-feed topic.
+
+    The topic is read from its earliest offset; counts are kept in the query's
+    state and written to a table per micro-batch, so a restart resumes.
+    """
+    log = streams.table_stream(spark, base_dir, "feed_messages")
+    rows = log.where((F.col("topic") == "word_feed") & F.col("value").isNotNull())
+    t = rows.select(win.tumble_ts(F.col("broker_ts"), size_ms).alias("window_start"),
+                    F.explode(word_tokens(decode_utf8(F.col("value")))).alias("word"))
     agg = t.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
-    return agg.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"),
+    folder = scratch_path(spark, "word-counts")
+    out = run_updates(agg, ["window_start", "word"], folder, folder + "-checkpoint")
+    return out.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"),
                       "word", "count")
 
 
@@ -185,12 +196,18 @@ SELECT make_timestamp(us - us % 10000000)::TIMESTAMPTZ, make_timestamp(us - us %
 
 
 def kafka_value_window_count(spark: SparkSession, base_dir: str, size_ms: int = 20_000) -> DataFrame:
-    """Count of each distinct word-feed value per 20 s window of arrival time."""
-    fm = read_table(spark, base_dir, "feed_messages")
-    rows = fm.where((F.col("topic") == "word_feed") & F.col("value").isNotNull()).select(
+    """Count of each distinct word-feed value per 20 s window of arrival time, as a streaming query.
+
+    Read from the earliest offset; the checkpoint keeps offsets and counts, so a
+    restarted query resumes.
+    """
+    log = streams.table_stream(spark, base_dir, "feed_messages")
+    rows = log.where((F.col("topic") == "word_feed") & F.col("value").isNotNull()).select(
         decode_utf8(F.col("value")).alias("value_text"), win.tumble_ts(F.col("broker_ts"), size_ms).alias("window_start"))
     agg = rows.groupBy("value_text", "window_start").agg(F.count(F.lit(1)).alias("count"))
-    return agg.select("value_text", "window_start",
+    folder = scratch_path(spark, "value-counts")
+    out = run_updates(agg, ["value_text", "window_start"], folder, folder + "-checkpoint")
+    return out.select("value_text", "window_start",
                       (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"), "count")
 
 
