@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import scratch_path, ship_package
 from .relational import MAX_SIDE_ROWS, checked_small
 
 
@@ -28,6 +28,7 @@ def ship_side_file(spark: SparkSession, side: DataFrame, name: str,
     rows go from the executors to the shared folder, never through the driver.
     """
     checked_small(side, max_rows, "side file")
+    ship_package(spark)
     folder = scratch_path(spark, name)
     side.select(F.to_json(F.struct(*side.columns)).alias("value")).coalesce(1).write.text(folder)
     spark.sparkContext.addFile(folder, recursive=True)
@@ -59,6 +60,7 @@ def async_lookup(df: DataFrame, lookup: Callable[[object], object], key_col: str
     otherwise each row leaves as soon as its lookup completes.
     ``make_lookup`` builds the lookup once per task (a client, a shipped table).
     """
+    ship_package(df.sparkSession)
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in df.schema.fields)}, `{out_col}` {out_type}"
 
     def run(batches: Iterator[pd.DataFrame]):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from ..session import ship_package
 
 # A side input attached to every row is broadcast; beyond this many rows the
 # operators refuse rather than ship an unbounded set to every task.
@@ -109,6 +110,7 @@ def per_partition(df: DataFrame, open_resource: Callable[[], object],
     ``open_resource`` is called once per partition before its first batch and
     must return a context manager; it is closed after the last batch.
     """
+    ship_package(df.sparkSession)
     src = df.repartition(partitions) if partitions else df
 
     def run(batches: Iterator):

@@ -14,12 +14,18 @@ from typing import Any, Protocol
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from ..session import ship_package
 
 
 def apply_scalar(col: Column, fn: Callable[[Any, pd.Series], pd.Series], return_type: str,
                  setup: Callable[[], Any] | None = None) -> Column:
     """A column from ``fn(context, batch)``; ``setup()`` runs once per task to build the context."""
 
+    from pyspark.sql import SparkSession
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
     @F.pandas_udf(return_type)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         context = setup() if setup else None
@@ -31,6 +37,8 @@ def apply_scalar(col: Column, fn: Callable[[Any, pd.Series], pd.Series], return_
 
 def apply_table_function(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Rows from ``fn(batch)``, which may emit any number of rows per input row."""
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield fn(pdf)
@@ -54,6 +62,7 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     the states are then merged per key and finished. A hot key costs one state
     per task, not all its rows in one place.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
 
@@ -78,10 +87,12 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
 def apply_window(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn`` over all rows of each group (a key's window); the group is bounded by the window length."""
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
 def apply_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn(left_rows, right_rows)`` for each key present on either side (a missing side is empty)."""
+    ship_package(left.sparkSession)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)

@@ -68,3 +68,25 @@ def cut_lineage(df):
     """Materialise ``df`` into the reliable checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Jobs that run Python inside tasks (pandas or Arrow functions, stateful
+    processors) refer to functions of this package; the package is zipped into
+    the shared scratch folder and added to every executor's Python path.
+    """
+    if spark.conf.get("tidegraph.shipped", "false") == "true":
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "package")
+    if "://" in target:
+        local = tempfile.mkdtemp(prefix="tidegraph-pkg-")
+        archive = shutil.make_archive(os.path.join(local, "tidegraph"), "zip", os.path.dirname(package_dir), "tidegraph")
+    else:
+        os.makedirs(target, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(target, "tidegraph"), "zip", os.path.dirname(package_dir), "tidegraph")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("tidegraph.shipped", "true")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .runner import run_batches
+from .runner import cores, run_batches
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -41,5 +41,5 @@ def retract_changelog(updating: DataFrame, keys: Sequence[str], folder: str, che
         snapshot = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch.select(*cols))
         snapshot.write.mode("overwrite").parquet(f"{folder}/snapshot/batch_id={batch_id}")
 
-    run_batches(updating, handle, checkpoint, "update")
+    run_batches(updating, handle, checkpoint, "update", cores(spark))
     return f"{folder}/changelog"

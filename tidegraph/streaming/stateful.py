@@ -7,6 +7,7 @@ depend on where batches are cut as long as the input arrives in order.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,10 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from ..session import ship_package
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _portable_processors() -> None:
+    """Send the processor classes by value: Spark also unpickles them in a driver-side
+    Python process that does not see files added with ``addPyFile``."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class ThresholdAlertProcessor(StatefulProcessor):
     """Per key, gathers values at or above a threshold; every ``size`` of them form one alert.
 
@@ -62,6 +71,8 @@ ALERT_SCHEMA = "user_id bigint, alert_no int, amounts array<int>, order_ids arra
 def threshold_alert_stream(orders: DataFrame, threshold: int = 100, size: int = 3) -> DataFrame:
     """Amount alerts over a live order stream, keyed by user, with state kept in the checkpoint."""
     spark = orders.sparkSession
+    ship_package(spark)
+    _portable_processors()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return (orders.select("user_id", "order_id", "amount").groupBy("user_id")
             .transformWithStateInPandas(ThresholdAlertProcessor(threshold, size), ALERT_SCHEMA, "append", "none"))
@@ -138,6 +149,8 @@ def rise_alert_stream(readings: DataFrame, key_col: str = "sensor_id", time_col:
     rows that arrive within ``delay``.
     """
     spark = readings.sparkSession
+    ship_package(spark)
+    _portable_processors()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     usable = readings.where(F.col(value_col).isNotNull() & ~F.isnan(value_col))
     timed = usable.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", delay)
@@ -197,6 +210,8 @@ def inactivity_stream(events: DataFrame, key_col: str = "user_id", time_col: str
                       tiebreak: str = "order_id", timeout_ms: int = 60_000, delay: str = "0 seconds") -> DataFrame:
     """Inactivity counts over a live stream with value state and event-time timers."""
     spark = events.sparkSession
+    ship_package(spark)
+    _portable_processors()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     timed = events.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", delay)
     key_type = dict(events.dtypes)[key_col]
