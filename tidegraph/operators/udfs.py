@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 
 
+def python_tasks(spark) -> int:
+    """Task count for a stage whose work is Python: at least one per core, so small
+    inputs are not coalesced into a single Python worker."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def apply_scalar(col: Column, fn: Callable[[Any, pd.Series], pd.Series], return_type: str,
                  setup: Callable[[], Any] | None = None) -> Column:
     """A column from ``fn(context, batch)``; ``setup()`` runs once per task to build the context."""
@@ -88,11 +94,48 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 def apply_window(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn`` over all rows of each group (a key's window); the group is bounded by the window length."""
     ship_package(df.sparkSession)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    spread = df.repartition(python_tasks(df.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInPandas(fn, schema)
 
 
 def apply_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """``fn(left_rows, right_rows)`` for each key present on either side (a missing side is empty)."""
+    """``fn(left_rows, right_rows)`` for each key present on either side (a missing side is empty).
+
+    Both sides are tagged, hash-partitioned by the key and sorted inside each
+    partition; one Python call per Arrow batch then walks the keys in order and
+    runs ``fn`` per key (a key cut by a batch border is carried to the next
+    batch). Only one key's rows are held at a time, and there is no per-key
+    transfer overhead.
+    """
     ship_package(left.sparkSession)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+    keys = list(keys)
+    lcols, rcols = list(left.columns), list(right.columns)
+    tagged = (left.withColumn("_side", F.lit(0))
+              .unionByName(right.withColumn("_side", F.lit(1)), allowMissingColumns=True))
+    ordered = tagged.repartition(python_tasks(left.sparkSession), *keys).sortWithinPartitions(*keys)
+    out_cols = [f.strip().split()[0].strip("`") for f in schema.split(",")]
+
+    def groups(pdf: pd.DataFrame):
+        for _, g in pdf.groupby(keys, sort=False, dropna=False):
+            yield fn(g.loc[g["_side"] == 0, lcols], g.loc[g["_side"] == 1, rcols])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = tuple(pdf[k].iloc[-1] for k in keys)
+            is_last = pd.Series(True, index=pdf.index)
+            for k, v in zip(keys, last):
+                is_last &= (pdf[k] == v) | (pdf[k].isna() & pd.isna(v))
+            carry, done = pdf[is_last], pdf[~is_last]
+            outs = list(groups(done)) if len(done) else []
+            if outs:
+                yield pd.concat(outs, ignore_index=True)[out_cols]
+        if carry is not None and len(carry):
+            yield pd.concat(list(groups(carry)), ignore_index=True)[out_cols]
+
+    return ordered.mapInPandas(run, schema)
