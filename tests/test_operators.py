@@ -187,3 +187,19 @@ def test_sources_sequence_and_rows(spark):
     assert sorted(r.id for r in s.collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
     assert tables.from_rows(spark, [(1, "a")], "n int, s string").count() == 1
     assert len(tables.preview(s, 3)) == 3
+
+
+def test_map_groups_carries_keys_across_batches(spark):
+    import pandas as pd
+    from tidegraph.operators import udfs
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        rows = [(k, v) for k in range(6) for v in range(7)] + [(None, 5), (None, 6)]
+        df = spark.createDataFrame(rows, "k int, v int")
+        out = udfs.map_groups(df, ["k"], lambda g: pd.DataFrame({"k": [g["k"].iloc[0]], "n": [len(g)], "s": [int(g["v"].sum())]}),
+                              "k int, n long, s long")
+        got = sorted(((r.k if r.k is not None else -1), r.n, r.s) for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == [(-1, 2, 11)] + [(k, 7, 21) for k in range(6)]

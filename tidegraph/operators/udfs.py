@@ -88,37 +88,29 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
         return pd.DataFrame([[pdf[c].iloc[0] for c in keys] + [agg.result(acc)]], columns=keys + [result_name])
 
     states = df.select(*keys, *columns).mapInPandas(partial, f"{key_schema}, _state binary")
-    return states.groupBy(*keys).applyInPandas(finish, f"{key_schema}, `{result_name}` {result_type}")
+    return map_groups(states, keys, finish, f"{key_schema}, `{result_name}` {result_type}")
 
 
 def apply_window(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn`` over all rows of each group (a key's window); the group is bounded by the window length."""
-    ship_package(df.sparkSession)
-    spread = df.repartition(python_tasks(df.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInPandas(fn, schema)
+    return map_groups(df, keys, fn, schema)
 
 
-def apply_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                  fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """``fn(left_rows, right_rows)`` for each key present on either side (a missing side is empty).
+def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """``fn`` once per key over that key's rows, many keys per Python call.
 
-    Both sides are tagged, hash-partitioned by the key and sorted inside each
-    partition; one Python call per Arrow batch then walks the keys in order and
-    runs ``fn`` per key (a key cut by a batch border is carried to the next
-    batch). Only one key's rows are held at a time, and there is no per-key
-    transfer overhead.
+    Rows are hash-partitioned by the key and sorted inside each partition; each
+    Arrow batch is walked key by key, and a key cut by a batch border is carried
+    into the next batch. Only one key's rows are held at a time.
     """
-    ship_package(left.sparkSession)
+    ship_package(df.sparkSession)
     keys = list(keys)
-    lcols, rcols = list(left.columns), list(right.columns)
-    tagged = (left.withColumn("_side", F.lit(0))
-              .unionByName(right.withColumn("_side", F.lit(1)), allowMissingColumns=True))
-    ordered = tagged.repartition(python_tasks(left.sparkSession), *keys).sortWithinPartitions(*keys)
+    ordered = df.repartition(python_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys)
     out_cols = [f.strip().split()[0].strip("`") for f in schema.split(",")]
 
-    def groups(pdf: pd.DataFrame):
-        for _, g in pdf.groupby(keys, sort=False, dropna=False):
-            yield fn(g.loc[g["_side"] == 0, lcols], g.loc[g["_side"] == 1, rcols])
+    def groups(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+        return [fn(g) for _, g in pdf.groupby(keys, sort=False, dropna=False)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
@@ -127,15 +119,28 @@ def apply_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if not len(pdf):
                 continue
-            last = tuple(pdf[k].iloc[-1] for k in keys)
             is_last = pd.Series(True, index=pdf.index)
-            for k, v in zip(keys, last):
+            for k in keys:
+                v = pdf[k].iloc[-1]
                 is_last &= (pdf[k] == v) | (pdf[k].isna() & pd.isna(v))
             carry, done = pdf[is_last], pdf[~is_last]
-            outs = list(groups(done)) if len(done) else []
+            outs = groups(done) if len(done) else []
             if outs:
                 yield pd.concat(outs, ignore_index=True)[out_cols]
         if carry is not None and len(carry):
-            yield pd.concat(list(groups(carry)), ignore_index=True)[out_cols]
+            yield pd.concat(groups(carry), ignore_index=True)[out_cols]
 
     return ordered.mapInPandas(run, schema)
+
+
+def apply_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                  fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``fn(left_rows, right_rows)`` for each key present on either side (a missing side is empty).
+
+    Both sides are tagged and unioned, then handled key by key with ``map_groups``.
+    """
+    lcols, rcols = list(left.columns), list(right.columns)
+    tagged = (left.withColumn("_side", F.lit(0))
+              .unionByName(right.withColumn("_side", F.lit(1)), allowMissingColumns=True))
+    return map_groups(tagged, keys, lambda g: fn(g.loc[g["_side"] == 0, lcols], g.loc[g["_side"] == 1, rcols]),
+                      schema)
