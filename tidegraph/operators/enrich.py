@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 import concurrent.futures as cf
+import threading
+import time
 import glob
 import os
 from collections.abc import Callable, Iterator
@@ -83,29 +85,33 @@ def async_lookup(df: DataFrame, lookup: Callable[[object], object], key_col: str
                     out[out_col] = results
                     yield out
                 else:
-                    order: list[int] = []
-                    pending: dict = {}
-                    it = iter(range(len(keys)))
-                    for i in it:
-                        pending[pool.submit(fn, keys[i])] = i
-                        if len(pending) >= capacity:
-                            done, _ = cf.wait(pending, timeout=timeout_s, return_when=cf.FIRST_COMPLETED)
-                            if not done:
-                                raise TimeoutError("lookup took longer than the timeout")
-                            for fut in done:
-                                j = pending.pop(fut)
-                                results[j] = fut.result()
-                                order.append(j)
-                    while pending:
-                        done, _ = cf.wait(pending, timeout=timeout_s, return_when=cf.FIRST_COMPLETED)
-                        if not done:
+                    # Completion order: a done-callback records each finished lookup and
+                    # frees its slot; a full pool blocks new submissions.
+                    slots = threading.BoundedSemaphore(capacity)
+                    finished: list = []
+
+                    def timed(k, fn=fn):
+                        t0 = time.monotonic()
+                        r = fn(k)
+                        if time.monotonic() - t0 > timeout_s:
                             raise TimeoutError("lookup took longer than the timeout")
-                        for fut in done:
-                            j = pending.pop(fut)
-                            results[j] = fut.result()
-                            order.append(j)
+                        return r
+
+                    def on_done(fut, i):
+                        finished.append((i, fut))
+                        slots.release()
+
+                    futs = []
+                    for i, k in enumerate(keys):
+                        if not slots.acquire(timeout=timeout_s):
+                            raise TimeoutError("lookup took longer than the timeout")
+                        fut = pool.submit(timed, k)
+                        fut.add_done_callback(lambda f, i=i: on_done(f, i))
+                        futs.append(fut)
+                    cf.wait(futs)
+                    order = [i for i, _ in finished]
                     out = pdf.iloc[order].copy()
-                    out[out_col] = [results[j] for j in order]
+                    out[out_col] = [f.result() for _, f in finished]
                     yield out
 
     return df.mapInPandas(run, schema)

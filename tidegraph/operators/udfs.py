@@ -96,21 +96,17 @@ def apply_window(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
     return map_groups(df, keys, fn, schema)
 
 
-def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-               schema: str) -> DataFrame:
-    """``fn`` once per key over that key's rows, many keys per Python call.
-
-    Rows are hash-partitioned by the key and sorted inside each partition; each
-    Arrow batch is walked key by key, and a key cut by a batch border is carried
-    into the next batch. Only one key's rows are held at a time.
-    """
+def _walk_sorted(df: DataFrame, keys: list[str], handle: Callable[[pd.DataFrame], list], schema: str) -> DataFrame:
+    """Hash-partition by ``keys``, sort inside partitions, and call ``handle`` on each
+    Arrow batch's complete keys; a key cut by a batch border is carried to the next batch."""
     ship_package(df.sparkSession)
-    keys = list(keys)
     ordered = df.repartition(python_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys)
     out_cols = [f.strip().split()[0].strip("`") for f in schema.split(",")]
 
-    def groups(pdf: pd.DataFrame) -> list[pd.DataFrame]:
-        return [fn(g) for _, g in pdf.groupby(keys, sort=False, dropna=False)]
+    def collect(outs: list) -> list[pd.DataFrame]:
+        rows = [o for o in outs if isinstance(o, dict)]
+        frames = [o for o in outs if isinstance(o, pd.DataFrame)]
+        return frames + ([pd.DataFrame(rows, columns=out_cols)] if rows else [])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
@@ -124,23 +120,47 @@ def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame],
                 v = pdf[k].iloc[-1]
                 is_last &= (pdf[k] == v) | (pdf[k].isna() & pd.isna(v))
             carry, done = pdf[is_last], pdf[~is_last]
-            outs = groups(done) if len(done) else []
+            outs = collect(handle(done)) if len(done) else []
             if outs:
                 yield pd.concat(outs, ignore_index=True)[out_cols]
         if carry is not None and len(carry):
-            yield pd.concat(groups(carry), ignore_index=True)[out_cols]
+            outs = collect(handle(carry))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)[out_cols]
 
     return ordered.mapInPandas(run, schema)
 
 
+def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """``fn`` once per key over that key's rows, many keys per Python call.
+
+    ``fn`` returns a DataFrame, or a dict for a single output row. Rows are
+    hash-partitioned by the key and sorted inside each partition; only one key's
+    rows are held at a time.
+    """
+    keys = list(keys)
+    return _walk_sorted(df, keys, lambda pdf: [fn(g) for _, g in pdf.groupby(keys, sort=False, dropna=False)],
+                        schema)
+
+
 def apply_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn(left_rows, right_rows)`` for each key present on either side (a missing side is empty).
 
-    Both sides are tagged and unioned, then handled key by key with ``map_groups``.
+    Both sides are tagged and unioned; each batch is split by side once and
+    grouped per side, then ``fn`` runs per key.
     """
+    keys = list(keys)
     lcols, rcols = list(left.columns), list(right.columns)
     tagged = (left.withColumn("_side", F.lit(0))
               .unionByName(right.withColumn("_side", F.lit(1)), allowMissingColumns=True))
-    return map_groups(tagged, keys, lambda g: fn(g.loc[g["_side"] == 0, lcols], g.loc[g["_side"] == 1, rcols]),
-                      schema)
+
+    def handle(pdf: pd.DataFrame) -> list:
+        side = pdf["_side"].to_numpy()
+        lp, rp = pdf.loc[side == 0, lcols], pdf.loc[side == 1, rcols]
+        lg = dict(iter(lp.groupby(keys, sort=False, dropna=False))) if len(lp) else {}
+        rg = dict(iter(rp.groupby(keys, sort=False, dropna=False))) if len(rp) else {}
+        return [fn(lg.get(k, lp.iloc[0:0]), rg.get(k, rp.iloc[0:0])) for k in dict.fromkeys([*lg, *rg])]
+
+    return _walk_sorted(tagged, keys, handle, schema)

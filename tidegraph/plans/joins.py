@@ -177,6 +177,9 @@ FROM sensor_readings r
 def reading_site_lookup_unordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same enrichment, each row released as soon as its lookup completes."""
     readings = read_table(spark, base_dir, "sensor_readings").select("seq", "sensor_id", "reading_ms")
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if readings.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        readings = readings.repartition(tasks)
     return enrich.async_lookup(readings, None, "sensor_id", "sites", "array<string>",
                                ordered=False, make_lookup=_site_lookup(spark, base_dir))
 

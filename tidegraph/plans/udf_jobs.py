@@ -93,9 +93,9 @@ def _spread(trades: pd.DataFrame, quotes: pd.DataFrame) -> pd.DataFrame:
     code, ws = src["code"].iloc[0], src["ws"].iloc[0]
     tv = trades["value"].dropna() if len(trades) else pd.Series([], dtype="float64")
     qv = quotes["value"].dropna() if len(quotes) else pd.Series([], dtype="float64")
-    return pd.DataFrame([{"code": code, "ws": int(ws), "n_trades": len(trades), "n_quotes": len(quotes),
-                          "trade_median": float(tv.median()) if len(tv) else None,
-                          "quote_median": float(qv.median()) if len(qv) else None}])
+    return {"code": code, "ws": int(ws), "n_trades": len(trades), "n_quotes": len(quotes),
+            "trade_median": float(tv.median()) if len(tv) else None,
+            "quote_median": float(qv.median()) if len(qv) else None}
 
 
 def apply_window(spark: SparkSession, base_dir: str, size_ms: int = 3_000) -> DataFrame:
