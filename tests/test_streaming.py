@@ -102,3 +102,28 @@ def test_live_inactivity_counts_match_batch(spark, sf001):
                              "order_id", 60_000)
     missing = want.exceptAll(got).collect()
     assert got.exceptAll(want).count() == 0 and not missing, missing[:5]
+
+
+def test_live_count_trigger_matches_batch(spark, sf001):
+    import datetime as dt
+    from tidegraph.functions.text import decode_utf8, word_tokens
+    from tidegraph.plans import alerts
+    from tidegraph.streaming.stateful import count_trigger_stream
+    log = pq.read_table(os.path.join(sf001, "feed_messages.parquet"))
+    base = tempfile.mkdtemp(prefix="replay-")
+    folder = os.path.join(base, "in")
+    os.makedirs(folder)
+    pq.write_table(log, os.path.join(folder, "part-0.parquet"))
+    # A made-up closing message far in the future fires every window-end timer.
+    closing = pa.Table.from_pylist([{"topic": "word_feed", "kafka_partition": 0, "kafka_offset": 2**62,
+                                     "broker_ts": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
+                                     "key": None, "value": b"closing"}], schema=log.schema)
+    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
+    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    tokens = s.where((F.col("topic") == "word_feed") & F.col("value").isNotNull()).select(
+        "broker_ts", F.explode(word_tokens(decode_utf8(F.col("value")))).alias("word"))
+    run_available(count_trigger_stream(tokens), os.path.join(base, "out"), os.path.join(base, "ck"))
+    got = spark.read.parquet(os.path.join(base, "out")).where("word <> 'closing'")
+    want = alerts.word_count_batches(spark, sf001)
+    missing = want.exceptAll(got).collect()
+    assert got.exceptAll(want).count() == 0 and not missing, missing[:5]

@@ -219,3 +219,70 @@ def inactivity_stream(events: DataFrame, key_col: str = "user_id", time_col: str
     return (timed.select(key_col, time_col, tiebreak, "_event_ts").groupBy(key_col)
             .transformWithStateInPandas(InactivityProcessor(key_col, time_col, tiebreak, timeout_ms),
                                         schema, "append", "EventTime"))
+
+
+class CountTriggerProcessor(StatefulProcessor):
+    """Per (key, window): release occurrences in batches of ``size`` as they arrive, the rest at window end.
+
+    State: rows pending since the last release and the number of batches
+    released; an event-time timer at the window end releases the remainder.
+    """
+
+    def __init__(self, size: int = 2, window_ms: int = 10_000):
+        self.size, self.window_ms = size, window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("counts", StructType([StructField("pending", LongType()),
+                                                                StructField("released", LongType())]))
+
+    def _row(self, key, batch_no, size):
+        word, start = key
+        start_ms = int(pd.Timestamp(start).value // 1_000_000)
+        return (word, start_ms, start_ms + self.window_ms, batch_no, size)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        n = sum(len(p) for p in rows)
+        pending, released = self.state.get() if self.state.exists() else (0, 0)
+        if not self.state.exists():
+            self.handle.registerTimer(self._row(key, 0, 0)[2])
+        out = []
+        for _ in range(n):
+            pending += 1
+            if pending == self.size:
+                released += 1
+                out.append(self._row(key, released, self.size))
+                pending = 0
+        self.state.update((pending, released))
+        if out:
+            yield pd.DataFrame(out, columns=["word", "start_ms", "end_ms", "batch_no", "size"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.state.exists():
+            pending, released = self.state.get()
+            self.state.clear()
+            if pending:
+                yield pd.DataFrame([self._row(key, released + 1, pending)],
+                                   columns=["word", "start_ms", "end_ms", "batch_no", "size"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_trigger_stream(tokens: DataFrame, time_col: str = "broker_ts", size: int = 2,
+                         window_ms: int = 10_000, delay: str = "0 seconds") -> DataFrame:
+    """Word batches per tumbling window over a live token stream (``word`` plus a timestamp column)."""
+    spark = tokens.sparkSession
+    ship_package(spark)
+    _portable_processors()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    us = F.unix_micros(F.col(time_col))
+    windowed = (tokens.withWatermark(time_col, delay)
+                .withColumn("window_start", F.timestamp_micros(us - F.pmod(us, F.lit(window_ms * 1000)))))
+    out = (windowed.select("word", "window_start", time_col).groupBy("word", "window_start")
+           .transformWithStateInPandas(CountTriggerProcessor(size, window_ms),
+                                       "word string, start_ms bigint, end_ms bigint, batch_no long, size long",
+                                       "append", "EventTime"))
+    return out.select("word", F.timestamp_millis("start_ms").alias("window_start"),
+                      F.timestamp_millis("end_ms").alias("window_end"), F.col("batch_no").cast("int").alias("batch_no"),
+                      F.col("size").cast("int").alias("size"))
