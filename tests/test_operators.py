@@ -203,3 +203,29 @@ def test_map_groups_carries_keys_across_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert got == [(-1, 2, 11)] + [(k, 7, 21) for k in range(6)]
+
+
+class CountingResource:
+    """Opens with a fresh token and marks itself closed on exit."""
+
+    def __enter__(self):
+        import uuid
+        self.token, self.closed = uuid.uuid4().hex, False
+        return self
+
+    def __exit__(self, *exc):
+        self.closed = True
+        return False
+
+
+def test_one_resource_per_partition(spark):
+    df = spark.range(0, 100, 1, 5).withColumnRenamed("id", "n")
+
+    def tag(resource, pdf):
+        assert not resource.closed
+        return pdf.assign(token=resource.token)
+
+    out = rel.per_partition(df, CountingResource, tag, "n long, token string", partitions=5)
+    rows = out.collect()
+    assert sorted(r.n for r in rows) == list(range(100))
+    assert len({r.token for r in rows}) == 5

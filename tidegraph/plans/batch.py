@@ -208,8 +208,6 @@ FROM page_hits
 class PartitionResource(contextlib.AbstractContextManager):
     """A resource opened once per partition (a connection, a client, a model)."""
 
-    opened = 0
-
     def __enter__(self):
         self.rows = 0
         return self
