@@ -127,3 +127,26 @@ def test_live_count_trigger_matches_batch(spark, sf001):
     want = alerts.word_count_batches(spark, sf001)
     missing = want.exceptAll(got).collect()
     assert got.exceptAll(want).count() == 0 and not missing, missing[:5]
+
+
+def test_live_delta_evict_matches_batch(spark, sf001):
+    from tidegraph.functions.time import parse_epoch_ms
+    from tidegraph.plans import alerts
+    from tidegraph.streaming.stateful import delta_evict_stream
+    quotes = pq.read_table(os.path.join(sf001, "quote_ticks.parquet"))
+    base = tempfile.mkdtemp(prefix="replay-")
+    folder = os.path.join(base, "in")
+    os.makedirs(folder)
+    pq.write_table(quotes, os.path.join(folder, "part-0.parquet"))
+    # A made-up closing quote far in the future fires every window-end timer.
+    closing = pa.Table.from_pylist([{"seq": 2**62, "time_ms": str(FAR), "code": "closing", "value": 1.0}],
+                                   schema=quotes.schema)
+    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
+    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    parsed = s.select("seq", "code", parse_epoch_ms(F.col("time_ms")).alias("event_ms"), "value").where(
+        "event_ms IS NOT NULL AND event_ms > 0 AND value IS NOT NULL")
+    run_available(delta_evict_stream(parsed), os.path.join(base, "out"), os.path.join(base, "ck"))
+    got = spark.read.parquet(os.path.join(base, "out")).where("code <> 'closing'")
+    want = alerts.quote_delta_evict(spark, sf001).where("event_ms > 0")
+    missing = want.exceptAll(got).collect()
+    assert got.exceptAll(want).count() == 0 and not missing, missing[:5]

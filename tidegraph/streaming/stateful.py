@@ -286,3 +286,53 @@ def count_trigger_stream(tokens: DataFrame, time_col: str = "broker_ts", size: i
     return out.select("word", F.timestamp_millis("start_ms").alias("window_start"),
                       F.timestamp_millis("end_ms").alias("window_end"), F.col("batch_no").cast("int").alias("batch_no"),
                       F.col("size").cast("int").alias("size"))
+
+
+class DeltaEvictProcessor(StatefulProcessor):
+    """Per (key, window): buffer rows until the window ends, then drop those lying
+    ``threshold`` or more below the latest arrival's value and emit the rest."""
+
+    def __init__(self, threshold: float, window_ms: int):
+        self.threshold, self.window_ms = threshold, window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.rows = handle.getListState("rows", StructType([
+            StructField("seq", LongType()), StructField("event_ms", LongType()), StructField("value", DoubleType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        if not self.rows.exists():
+            self.handle.registerTimer(int(key[1]) + self.window_ms)
+        self.rows.put([(int(s), int(t), float(v)) for s, t, v in zip(batch["seq"], batch["event_ms"], batch["value"])])
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        held = list(self.rows.get()) if self.rows.exists() else []
+        self.rows.clear()
+        if held:
+            last = max(held, key=lambda r: r[0])[2]
+            kept = [(int(r[0]), key[0], int(r[1]), float(r[2]), int(key[1])) for r in held
+                    if not (last - r[2] >= self.threshold)]
+            if kept:
+                yield pd.DataFrame(kept, columns=["seq", "code", "event_ms", "value", "ws"])
+
+    def close(self) -> None:
+        pass
+
+
+def delta_evict_stream(quotes: DataFrame, threshold: float = 10.0, window_ms: int = 20_000,
+                       delay: str = "0 seconds") -> DataFrame:
+    """Quote eviction per instrument and window over a live stream of (seq, code, event_ms, value)."""
+    spark = quotes.sparkSession
+    ship_package(spark)
+    _portable_processors()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    timed = (quotes.withColumn("_event_ts", F.timestamp_millis("event_ms")).withWatermark("_event_ts", delay)
+             .withColumn("ws", F.col("event_ms") - F.pmod("event_ms", F.lit(window_ms))))
+    out = (timed.select("code", "ws", "seq", "event_ms", "value", "_event_ts").groupBy("code", "ws")
+           .transformWithStateInPandas(DeltaEvictProcessor(threshold, window_ms),
+                                       "seq long, code string, event_ms long, value double, ws long",
+                                       "append", "EventTime"))
+    return out.select("seq", "code", "event_ms", "value", F.timestamp_millis("ws").alias("window_start"),
+                      F.timestamp_millis(F.col("ws") + window_ms).alias("window_end"))
