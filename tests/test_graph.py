@@ -81,3 +81,11 @@ def test_cycles_self_stakes_and_long_chains(spark):
     assert max(deepest.values()) == 10 and 21 not in deepest and 20 in deepest
     dist = {r.company_id: r.distance for r in graph_jobs.shortest_paths(spark, d).collect()}
     assert dist[1] == 0.0 and dist[3] == 80.0 and dist[5] == float("inf") and dist[30] == float("inf")
+
+
+def test_stake_cycles(spark):
+    # A made-up graph: 1 -> 2 -> 3 -> 1 is a cycle, 4 holds itself, 5 -> 6 is acyclic.
+    edges = [(1, 2, 10.0), (2, 3, 20.0), (3, 1, 30.0), (4, 4, 5.0), (5, 6, 50.0), (3, 5, 1.0)]
+    d = write_graph(range(1, 7), edges)
+    got = sorted(tuple(r) for r in graph_jobs.stake_cycles(spark, d).collect())
+    assert got == [(1, 3, 3, 60.0), (4, 1, 1, 5.0)]

@@ -442,3 +442,25 @@ def graph_round_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GRAPH_ROUND_AGGREGATE_SQL = "SELECT 1 AS round, CAST(sum(company_id) AS BIGINT) FROM companies"
+
+
+def stake_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ownership cycles among the stakes that group membership drops.
+
+    One row per strongly connected set of two or more companies, and per company
+    holding a stake in itself: the smallest member id as ``cycle_id``, the number
+    of members, and the number and total share of the stakes inside it.
+    """
+    stakes = stake_graph(spark, base_dir).edges
+    scc = alg.strongly_connected(stakes.select("src", "dst"))
+    s = scc.select(F.col("id").alias("src"), F.col("scc").alias("cs"))
+    d = scc.select(F.col("id").alias("dst"), F.col("scc").alias("cd"))
+    inside = (stakes.join(s, "src", "left").join(d, "dst", "left")
+              .where((F.col("src") == F.col("dst")) | (F.col("cs").isNotNull() & (F.col("cs") == F.col("cd"))))
+              .select(F.coalesce("cs", "src").alias("label"), "src", "dst", "value"))
+    members = (scc.select(F.col("scc").alias("label"), "id")
+               .unionByName(inside.where(F.col("src") == F.col("dst")).select("label", F.col("src").alias("id")))
+               .distinct())
+    m = members.groupBy("label").agg(F.min("id").alias("cycle_id"), F.count(F.lit(1)).alias("members"))
+    e = inside.groupBy("label").agg(F.count(F.lit(1)).alias("stakes"), F.sum("value").alias("total_share"))
+    return m.join(e, "label").select("cycle_id", "members", "stakes", "total_share")
