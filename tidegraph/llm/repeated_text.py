@@ -4,14 +4,16 @@ A passage counts from a minimum length on. All strings of that length that occur
 several documents are found with suffix arrays, built over many small parts of the
 corpus instead of the whole:
 
-1. The smallest hash of the 12-byte strings inside a window of the minimum length
+1. The smallest hash of the 20-byte strings inside a window of the minimum length
    depends on the window's bytes alone, so equal windows get equal keys, wherever
    they lie. Neighbouring windows mostly share their key and form a run.
-2. Runs whose key occurs in one document only are dropped; the others meet by key.
-3. There the Burrows-Wheeler transform of the runs' text gives the strings that
-   occur more than once: starting from single characters, every interval of equal
-   beginnings is extended backwards by the character in front of it, one length after
-   the other, up to the minimum length. What still shares an interval then is equal.
+2. Runs meet by key, as numbers only. Those whose key no other document has are
+   dropped, and copies of a whole run follow the first one.
+3. Different runs with one key may still agree in part, at the borders of passages and
+   around small edits. Their text goes through a Burrows-Wheeler transform: starting
+   from single characters, every interval of equal beginnings is extended backwards
+   by the character in front of it, one length after the other, up to the minimum
+   length. What still shares an interval then is equal.
 """
 
 from __future__ import annotations
@@ -21,33 +23,42 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.llm.words import map_batches, map_stream, texts
+from tidegraph.llm.words import arrow_schema, map_stream, texts
+from tidegraph.session import scratch_path
 from tidegraph.sources.tables import read_table
 
 MIN_BYTES = 50
-GRAM = 12
+GRAM = 20
 CHUNK_BYTES = 1 << 20
-# Text per bucket of keys, and text that a bucket sorts at a time.
-BUCKET_BYTES = 24 << 20
-SORT_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
+# Corpus text per bucket of keys and per shard of documents, and text that is sorted at a time.
+BUCKET_BYTES = 16 << 20
+SORT_BYTES = 1 << 20
+# What is kept of a run's hashes. Keys may clash without harm: the text decides then.
+KEY_BYTES, WHOLE_BYTES = 5, 7
 END = b"\xff"  # never part of UTF-8
 MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
-def window_keys(buffer: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes the smallest hash of the 12-byte strings in it."""
+def gram_hashes(buffer: np.ndarray) -> np.ndarray:
+    """A hash of the 20 bytes from each position on."""
     n = len(buffer)
     padded = np.concatenate([buffer, np.zeros(16 + -n % 8, np.uint8)])
     eight = np.empty(len(padded) - 8, np.uint64)
     for shift in range(8):
         eight[shift::8] = padded[shift:len(padded) - 8 + shift].view("<u8")
-    least = eight[:n - GRAM + 1] * MIX[0] ^ eight[GRAM - 8:n - 7] * MIX[1]
+    least = (eight[:n - GRAM + 1] * MIX[0] ^ eight[8:n - GRAM + 9]) * MIX[1] ^ eight[GRAM - 8:n - 7]
+    least *= MIX[0]
     least ^= least >> np.uint64(29)
     least *= MIX[2]
-    least ^= least >> np.uint64(32)
+    return least ^ least >> np.uint64(32)
+
+
+def smallest(least: np.ndarray, length: int) -> np.ndarray:
+    """For each window of ``length`` bytes the smallest hash in it."""
     width, wanted = 1, length - GRAM + 1
     while 2 * width <= wanted:
         least = np.minimum(least[:-width], least[width:])
@@ -56,12 +67,13 @@ def window_keys(buffer: np.ndarray, length: int) -> np.ndarray:
 
 
 class Runs(NamedTuple):
-    """Neighbouring windows with one key: text number, first and last start, and the key."""
+    """Neighbouring windows with one key: text number, first start, windows, key, and a hash of all their bytes."""
 
     text: np.ndarray
     first: np.ndarray
-    last: np.ndarray
+    windows: np.ndarray
     key: np.ndarray
+    whole: np.ndarray
 
 
 def key_runs(parts: list[bytes], length: int) -> Runs:
@@ -70,14 +82,25 @@ def key_runs(parts: list[bytes], length: int) -> Runs:
     ends = np.cumsum(sizes)
     buffer = np.frombuffer(b"".join(parts), np.uint8)
     if len(buffer) < length:
-        return Runs(*[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64))
-    keys = window_keys(buffer, length)
+        return Runs(*[np.empty(0, np.int64)] * 3, *[np.empty(0, np.uint64)] * 2)
+    grams = gram_hashes(buffer)
+    keys = smallest(grams, length)
     text = np.repeat(np.arange(len(parts)), sizes)[:len(keys)]
-    new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]).astype(bool) | np.diff(text, prepend=-1).astype(bool))
+    new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
     text, begin = text[new], (ends - sizes)[text[new]]
-    last = np.minimum(np.append(new[1:], len(keys)) - 1, ends[text] - length)
-    inside = last >= new
-    return Runs(text[inside], (new - begin)[inside], (last - begin)[inside], keys[new][inside])
+    windows = np.minimum(np.append(new[1:], len(keys)), ends[text] - length + 1) - new
+    inside = windows > 0
+    text, begin, new, windows = text[inside], begin[inside], new[inside], windows[inside]
+    # A polynomial over the run's 20-byte hashes; dividing by the power at its start makes it independent of the place.
+    power = np.full(len(grams) + 1, MIX[0])
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * power[1:], dtype=np.uint64)])
+    back = np.full(len(grams) + 1, np.uint64(pow(int(MIX[0]), -1, 1 << 64)))
+    back[0] = 1
+    np.multiply.accumulate(back, out=back)
+    whole = (total[new + windows + length - GRAM] - total[new]) * back[new]
+    return Runs(text, new - begin, windows, keys[new], whole ^ whole >> np.uint64(31))
 
 
 def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,9 +133,11 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     first = before[source]
     border = np.concatenate([[False], first[1:] != first[:-1]])
     interval = np.cumsum(border, dtype=np.int32)
+    apart = border.copy()
     for _ in range(length - 1):
         came_from = interval[source]
-        interval = np.cumsum(border | np.concatenate([[False], came_from[1:] != came_from[:-1]]), dtype=np.int32)
+        np.not_equal(came_from[1:], came_from[:-1], out=apart[1:])
+        np.cumsum(apart | border, dtype=np.int32, out=interval)
     return order, interval
 
 
@@ -131,143 +156,216 @@ def earliest_holders(contexts: list[bytes], holder: np.ndarray, length: int) ->
     return out[is_window]
 
 
-def by_bucket(buckets: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Bucket and row numbers of the keys that belong to it."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        yield int(bucket[order[i]]), order[i:j]
+def pack(numbers: np.ndarray, width: int = 4) -> bytes:
+    """The low ``width`` bytes of the numbers, all lowest bytes first: mostly empty high ones then compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def joined_buckets(batches: Iterator[pa.RecordBatch], kinds: dict[str, type | None]) -> Iterator[dict]:
-    """All arrays of each bucket; the rows come sorted by ``bucket``."""
-    now, held = None, []
+def unpack(blob: bytes, width: int = 4) -> np.ndarray:
+    full = np.zeros((len(blob) // width, 8), np.uint8)
+    full[:, :width] = np.frombuffer(blob, np.uint8).reshape(width, -1).T
+    return full.view("<i8").ravel()
+
+
+def shard_of(number: Column, shards: int) -> Column:
+    """The shard of an id, as :func:`split` has it; null ids go to the first."""
+    mixed = number.bitwiseXOR(F.shiftright(number, 7)).bitwiseXOR(F.shiftright(number, 15))
+    return F.coalesce(F.pmod(mixed, F.lit(shards)), F.lit(0)).cast("long")
+
+
+def split(numbers: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Part and row numbers of the ids or keys that belong to it."""
+    numbers = numbers.view(np.int64)
+    part = (numbers ^ numbers >> 7 ^ numbers >> 15) % parts
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)).tolist()
+    for i, j in zip(cuts, cuts[1:]):
+        yield int(part[order[i]]), order[i:j]
+
 
-    def whole() -> dict:
-        blobs = {name: b"".join(r[name] for r in held) for name in kinds}
-        return {name: blob if kinds[name] is None else np.frombuffer(blob, kinds[name]) for name, blob in blobs.items()}
+SPANS = "shard long, id binary, version binary, first binary, windows binary, open binary"
 
+
+def pack_spans(shards: int, id: np.ndarray, version: np.ndarray, first: np.ndarray, windows: np.ndarray,
+               open: np.ndarray) -> dict:
+    """Rows of ``SPANS``: windows that go, or if ``open`` are to be compared."""
+    rows = [(s, id[r].tobytes(), version[r].tobytes(), pack(first[r]), pack(windows[r]), pack(open[r]))
+            for s, r in split(id, shards)]
+    return dict(zip(("shard", "id", "version", "first", "windows", "open"), zip(*rows) if rows else [()] * 6))
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The joined columns of each bucket; the rows come sorted by ``bucket``."""
+    now, held = None, []
     for row in (r for batch in batches for r in batch.to_pylist()):
         if row["bucket"] != now and held:
-            yield whole()
+            yield {name: [r[name] for r in held] for name in row}
             held = []
         now = row["bucket"]
         held.append(row)
     if held:
-        yield whole()
+        yield {name: [r[name] for r in held] for name in held[0]}
 
 
-def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """First and last starts of the runs whose key occurs under more than one id, a row per text and bucket."""
-    for b in joined_buckets(batches, {"key": np.uint64, "id": np.int64, "version": np.int64, "span": np.int64}):
-        order = np.argsort(b["key"], kind="stable")
-        key, ids = b["key"][order], b["id"][order]
-        begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        several = np.minimum.reduceat(ids, begins) != np.maximum.reduceat(ids, begins)
-        row = order[np.repeat(several, np.diff(begins, append=len(key)))]
-        row = row[np.lexsort((b["version"][row], b["id"][row]))]
-        ids, versions, spans = b["id"][row], b["version"][row], b["span"][row]
-        new = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1).astype(bool) | np.diff(versions, prepend=versions[:1] - 1).astype(bool))
-        cuts = [*new.tolist(), len(row)]
-        yield {"id": ids[new], "version": versions[new], "spans": [spans[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]}
+def numbers(blobs: list[bytes], kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs), kind)
 
 
-def removed_spans(length: int):
-    """Parts of each text that a smaller id holds too, among the runs of a bucket."""
+def compare_runs(shards: int):
+    """Spans of the runs whose key occurs under more than one id: copies of a run go, different runs stay open."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        kinds = {"key": np.uint64, "id": np.int64, "version": np.int64, "first": np.int64, "size": np.int64, "text": None}
-        for b in joined_buckets(batches, kinds):
-            order, ends = np.argsort(b["key"], kind="stable"), np.cumsum(b["size"])
-            key, size = b["key"][order], b["size"][order]
+        for b in whole_buckets(batches):
+            key = np.concatenate([unpack(k, KEY_BYTES) for k in b["key"]])
+            order = np.argsort(key, kind="stable")
+            count = np.concatenate([unpack(c) for c in b["runs"]])
+            ids, key = np.repeat(numbers(b["id"]), count)[order], key[order]
             begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            piece = np.cumsum(size)[np.append(begins[1:], len(key)) - 1] // SORT_BYTES  # keys sorted together
-            cuts = [*begins[np.flatnonzero(np.diff(piece, prepend=-1))].tolist(), len(key)]
-            for rows in (order[i:j] for i, j in zip(cuts, cuts[1:]) if j > i):
+            several = np.minimum.reduceat(ids, begins) != np.maximum.reduceat(ids, begins)
+            chosen = np.repeat(several, np.diff(begins, append=len(key)))
+            order, ids, key = order[chosen], ids[chosen], key[chosen]
+            if not len(key):
+                continue
+            whole = np.concatenate([unpack(w, WHOLE_BYTES) for w in b["whole"]])[order]
+            again = np.lexsort((ids, whole, key))
+            order, ids, key, whole = order[again], ids[again], key[again], whole[again]
+            new_key = np.concatenate([[True], key[1:] != key[:-1]])
+            new = np.flatnonzero(new_key | np.concatenate([[True], whole[1:] != whole[:-1]]))
+            size = np.diff(new, append=len(key))
+            copy = ids > np.repeat(ids[new], size)
+            kinds = np.bincount(np.cumsum(new_key[new]) - 1)      # different runs of each key
+            open = ~copy & (kinds[np.cumsum(new_key) - 1] > 1)
+            told = np.flatnonzero(copy | open)
+            row = order[told]
+            yield pack_spans(shards, ids[told], np.repeat(numbers(b["version"]), count)[row],
+                             np.concatenate([unpack(c) for c in b["first"]])[row],
+                             np.concatenate([unpack(c) for c in b["windows"]])[row], open[told])
+
+    return run
+
+
+def compare_text(shards: int, length: int):
+    """Spans of the windows that a smaller id holds too, among the open runs of a bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for b in whole_buckets(batches):
+            key, ids, version, first = (numbers(b[k], d) for k, d in
+                                        (("key", np.uint64), ("id", np.int64), ("version", np.int64), ("first", np.int64)))
+            sizes, text = np.concatenate([unpack(c) for c in b["size"]]), b"".join(b["text"])
+            order, ends = np.argsort(key, kind="stable"), np.cumsum(sizes)
+            begins = np.flatnonzero(np.diff(key[order].astype(np.int64), prepend=~key[order[:1]].astype(np.int64)))
+            load = np.cumsum(sizes[order])[np.append(begins[1:], len(key)) - 1] // SORT_BYTES  # keys sorted together
+            cuts = [*begins[np.flatnonzero(np.diff(load, prepend=-1))].tolist(), len(key)]
+            for rows in (order[i:j] for i, j in zip(cuts, cuts[1:])):
                 number: dict[bytes, int] = {}
-                held = [b["text"][e - s:e] for e, s in zip(ends[rows].tolist(), b["size"][rows].tolist())]
+                held = [text[e - s:e] for e, s in zip(ends[rows].tolist(), sizes[rows].tolist())]
                 context = np.array([number.setdefault(t, len(number)) for t in held])
-                ids, holder = b["id"][rows], np.full(len(number), np.iinfo(np.int64).max)
-                np.minimum.at(holder, context, ids)
+                holder = np.full(len(number), np.iinfo(np.int64).max)
+                np.minimum.at(holder, context, ids[rows])
                 least = earliest_holders([*number], holder, length)
                 windows = np.array([len(t) - length + 1 for t in number])
                 offset, count = (np.cumsum(windows) - windows)[context], windows[context]
                 row = np.repeat(np.arange(len(rows)), count)
                 start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                gone = least[offset[row] + start] < ids[row]
+                gone = least[offset[row] + start] < ids[rows][row]
                 row, start = row[gone], start[gone]
                 new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
-                last = np.append(new[1:], len(row)) - 1 if len(row) else new
-                at = b["first"][rows][row[new]]
-                yield {"id": ids[row[new]], "version": b["version"][rows][row[new]], "begin": at + start[new],
-                       "end": at + start[last] + length}
+                of = rows[row[new]]
+                yield pack_spans(shards, ids[of], version[of], first[of] + start[new], np.diff(new, append=len(row)),
+                                 np.zeros(len(new)))
 
     return run
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``id, version, spans`` of the texts (``id, version, text``) that hold passages of a smaller id.
-
-    ``spans`` lists begin and end of each part to remove, in bytes and not merged.
-    """
-    if min_bytes < 2 * GRAM:
-        raise ValueError(f"passages must have at least {2 * GRAM} bytes")
-    docs = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-
-    def runs(batch: pa.RecordBatch) -> dict:
-        raw, ids, versions = texts(batch, "text"), batch.column("id").to_numpy(), batch.column("version").to_numpy()
-        found, begin, size = [], 0, 0
-        for k, text in enumerate(raw):
-            size += len(text)
-            if size > CHUNK_BYTES or k == len(raw) - 1:
-                part = key_runs(raw[begin:k + 1], min_bytes)
-                found.append(part._replace(text=part.text + begin))
-                begin, size = k + 1, 0
-        text, first, last, key = map(np.concatenate, zip(*found)) if found else key_runs([], min_bytes)
-        span = first << 32 | last
-        rows = [(b, key[r].tobytes(), ids[text[r]].tobytes(), versions[text[r]].tobytes(), span[r].tobytes())
-                for b, r in by_bucket(buckets, key)]
-        return dict(zip(("bucket", "key", "id", "version", "span"), zip(*rows) if rows else [()] * 5))
-
-    def contexts(batch: pa.RecordBatch) -> dict:
-        key, ids, versions, first, cut = [], [], [], [], []
-        for doc, version, text, spans in zip(batch.column("id").to_pylist(), batch.column("version").to_pylist(),
-                                             texts(batch, "text"), batch.column("spans").to_pylist()):
-            span = np.frombuffer(b"".join(spans), np.int64)
-            begin, end = span >> 32, (span & 0xFFFFFFFF) + min_bytes
-            cut += [text[i:j] for i, j in zip(begin.tolist(), end.tolist())]
-            first.append(begin)
-            ids.append(np.full(len(span), doc))
-            versions.append(np.full(len(span), version))
+def spans_by_text(spans: pa.Table, open: bool) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """First starts and numbers of windows for each id and version."""
+    rows = spans.to_pylist()
+    if not rows:
+        return {}
+    ids, version = numbers([r["id"] for r in rows]), numbers([r["version"] for r in rows])
+    first, windows, is_open = (np.concatenate([unpack(r[k]) for r in rows]) for k in ("first", "windows", "open"))
+    order = np.lexsort((first, version, ids))
+    order = order[is_open[order] == open]
+    ids, version, first, windows = ids[order], version[order], first[order], windows[order]
+    new = np.flatnonzero((np.diff(ids, prepend=0) != 0) | (np.diff(version, prepend=0) != 0) | (np.arange(len(ids)) == 0))
+    cuts = [*new.tolist(), len(ids)]
+    return {(int(ids[i]), int(version[i])): (first[i:j], windows[i:j]) for i, j in zip(cuts, cuts[1:])}
+
+
+def table_of(rows: list[tuple], target: pa.Schema) -> pa.Table:
+    columns = zip(*rows) if rows else [()] * len(target)
+    return pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, target)], schema=target)
+
+
+def repeated_spans(docs: DataFrame, shards: int, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``SPANS`` of the windows to remove from ``docs`` (``shard, id, version, text``)."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            raw, ids, versions = texts(batch, "text"), batch.column("id").to_numpy(), batch.column("version").to_numpy()
+            found, begin, size, block = [], 0, 0, 0
+            for k, text in enumerate(raw):
+                size += len(text)
+                last = k == len(raw) - 1
+                if size > CHUNK_BYTES or last:
+                    part = key_runs(raw[begin:k + 1], min_bytes)
+                    found.append(part._replace(text=part.text + begin))
+                    begin, size, block = k + 1, 0, block + size
+                if block > BLOCK_BYTES or last:
+                    doc, first, windows, key, whole = map(np.concatenate, zip(*found))
+                    found, block, rows = [], 0, []
+                    for bucket, r in split(key, shards):
+                        new = np.flatnonzero(np.diff(doc[r], prepend=-1))
+                        rows.append((bucket, ids[doc[r][new]].tobytes(), versions[doc[r][new]].tobytes(),
+                                     pack(np.diff(new, append=len(r))), pack(key[r], KEY_BYTES), pack(whole[r], WHOLE_BYTES),
+                                     pack(first[r]), pack(windows[r])))
+                    yield dict(zip(("bucket", "id", "version", "runs", "key", "whole", "first", "windows"),
+                                   zip(*rows) if rows else [()] * 8))
+
+    wanted = "bucket long, key binary, id binary, version binary, first binary, size binary, text binary"
+    columns = arrow_schema(wanted)
+
+    def open_text(docs: pa.Table, spans: pa.Table) -> pa.Table:
+        open, cut, ids, versions, firsts = spans_by_text(spans, True), [], [], [], []
+        for row in docs.to_pylist() if open else ():
+            first, windows = open.get((row["id"], row["version"]), ((), ()))
+            if len(first):
+                text = row["text"].encode()
+                cut += [text[i:i + n + min_bytes - 1] for i, n in zip(first.tolist(), windows.tolist())]
+                ids.append(np.full(len(first), row["id"]))
+                versions.append(np.full(len(first), row["version"]))
+                firsts.append(first)
         if not cut:
-            return dict.fromkeys(("bucket", "key", "id", "version", "first", "size", "text"), ())
-        size = np.array([len(t) for t in cut])
+            return table_of([], columns)
         # All windows of a run have its key, the first one too.
-        heads = np.frombuffer(b"".join(t[:min_bytes] for t in cut), np.uint8)
-        key = window_keys(heads, min_bytes)[::min_bytes]
-        ids, versions, first = map(np.concatenate, (ids, versions, first))
-        rows = [(b, key[r].tobytes(), ids[r].tobytes(), versions[r].tobytes(), first[r].tobytes(), size[r].tobytes(),
-                 b"".join([cut[i] for i in r.tolist()])) for b, r in by_bucket(buckets, key)]
-        return dict(zip(("bucket", "key", "id", "version", "first", "size", "text"), zip(*rows)))
-
-    keyed = map_batches(docs, runs, "bucket long, key binary, id binary, version binary, span binary")
-    shared = map_stream(keyed.repartition("bucket").sortWithinPartitions("bucket"), shared_runs,
-                        "id long, version long, spans binary")
-    held = docs.join(shared.groupBy("id", "version").agg(F.collect_list("spans").alias("spans")), ["id", "version"])
-    meeting = map_batches(held, contexts, "bucket long, key binary, id binary, version binary, first binary, size binary, "
-                                          "text binary")
-    gone = map_stream(meeting.repartition("bucket").sortWithinPartitions("bucket"), removed_spans(min_bytes),
-                      "id long, version long, begin long, end long")
-    return gone.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-
-
-def cut_out(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
-    """The text without the spans, and how many separate parts went."""
+        heads = np.frombuffer(b"".join([t[:min_bytes] for t in cut]), np.uint8)
+        key = smallest(gram_hashes(heads), min_bytes)[::min_bytes]
+        id, version, first = map(np.concatenate, (ids, versions, firsts))
+        size = np.array([len(t) for t in cut])
+        return table_of([(b, key[r].tobytes(), id[r].tobytes(), version[r].tobytes(), first[r].tobytes(), pack(size[r]),
+                          b"".join([cut[i] for i in r.tolist()])) for b, r in split(key, shards)], columns)
+
+    keyed = map_stream(docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= min_bytes)), runs,
+                       "bucket long, id binary, version binary, runs binary, key binary, whole binary, first binary, "
+                       "windows binary")
+    spans = write_scratch(map_stream(keyed.repartition("bucket").sortWithinPartitions("bucket"), compare_runs(shards), SPANS),
+                          "repeated-spans")
+    opened = docs.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(open_text, wanted)
+    return spans.union(map_stream(opened.repartition("bucket").sortWithinPartitions("bucket"),
+                                  compare_text(shards, min_bytes), SPANS))
+
+
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written as a table into the shared scratch folder; compressed, unlike a checkpoint."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_out(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, int]:
+    """The text without the spans, which come by their begin, and how many separate parts went."""
     kept, parts, at = [], 0, -1
-    for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
+    for begin, end in zip(begins, ends):
         if begin > at:
             kept.append(text[max(at, 0):begin])
             parts += 1
@@ -288,17 +386,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty result; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("version", F.xxhash64("text"))
-
-    def cut(batch: pa.RecordBatch) -> dict:
-        raw = texts(batch, "text")
-        kept = [cut_out(t, s) for t, s in zip(raw, batch.column("spans").to_pylist())]
-        return {"id": batch.column("id"), "n_bytes": [len(t) for t in raw],
-                "n_removed": [len(t) - len(k) for t, (k, _) in zip(raw, kept)], "n_spans": [n for _, n in kept],
-                "kept": [k for k, _ in kept]}
-
-    return map_batches(rows.join(repeated_spans(rows, min_bytes), ["id", "version"], "left"), cut,
-                       "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+    shards = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    rows = rows.select(shard_of(F.col("id"), shards).alias("shard"), "id", F.xxhash64("text").alias("version"), "text")
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    columns = arrow_schema(schema)
+
+    def cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
+        gone, out = spans_by_text(spans, False), []
+        for row in docs.to_pylist():
+            text = row["text"].encode()
+            first, windows = gone.get((row["id"], row["version"]), (np.empty(0, int),) * 2)
+            kept, parts = cut_out(text, first.tolist(), (first + windows + min_bytes - 1).tolist())
+            out.append((row["id"], len(text), len(text) - len(kept), parts, kept))
+        return table_of(out, columns)
+
+    spans = repeated_spans(rows, shards, min_bytes)
+    return rows.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
 def corpus_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema string; to be called outside tasks."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def map_batches(df: DataFrame, columns: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Run ``columns`` on each Arrow batch inside Spark's tasks.
 
@@ -37,7 +42,7 @@ def map_batches(df: DataFrame, columns: Callable[[pa.RecordBatch], dict], schema
 def map_stream(df: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
     """Like :func:`map_batches` for functions that carry state from batch to batch of a task."""
     ship_package(df.sparkSession)
-    target = to_arrow_schema(StructType.fromDDL(schema))
+    target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
