@@ -23,10 +23,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.llm.words import arrow_schema, map_stream, texts
+from tidegraph.llm.words import map_batches, map_stream, texts
 from tidegraph.session import scratch_path
 from tidegraph.sources.tables import read_table
 
@@ -167,12 +167,6 @@ def unpack(blob: bytes, width: int = 4) -> np.ndarray:
     return full.view("<i8").ravel()
 
 
-def shard_of(number: Column, shards: int) -> Column:
-    """The shard of an id, as :func:`split` has it; null ids go to the first."""
-    mixed = number.bitwiseXOR(F.shiftright(number, 7)).bitwiseXOR(F.shiftright(number, 15))
-    return F.coalesce(F.pmod(mixed, F.lit(shards)), F.lit(0)).cast("long")
-
-
 def split(numbers: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """Part and row numbers of the ids or keys that belong to it."""
     numbers = numbers.view(np.int64)
@@ -277,28 +271,33 @@ def compare_text(shards: int, length: int):
     return run
 
 
-def spans_by_text(spans: pa.Table, open: bool) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-    """First starts and numbers of windows for each id and version."""
-    rows = spans.to_pylist()
-    if not rows:
-        return {}
-    ids, version = numbers([r["id"] for r in rows]), numbers([r["version"] for r in rows])
-    first, windows, is_open = (np.concatenate([unpack(r[k]) for r in rows]) for k in ("first", "windows", "open"))
-    order = np.lexsort((first, version, ids))
-    order = order[is_open[order] == open]
-    ids, version, first, windows = ids[order], version[order], first[order], windows[order]
-    new = np.flatnonzero((np.diff(ids, prepend=0) != 0) | (np.diff(version, prepend=0) != 0) | (np.arange(len(ids)) == 0))
-    cuts = [*new.tolist(), len(ids)]
-    return {(int(ids[i]), int(version[i])): (first[i:j], windows[i:j]) for i, j in zip(cuts, cuts[1:])}
+def gather_spans(open: bool):
+    """First starts and numbers of windows of each text, by their start; the rows are ``SPANS`` by shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for b in whole_buckets(batches):
+            ids, version = numbers(b["id"]), numbers(b["version"])
+            first, windows, is_open = (np.concatenate([unpack(r) for r in b[k]]) for k in ("first", "windows", "open"))
+            order = np.lexsort((first, version, ids))
+            order = order[is_open[order] == open]
+            ids, version, first, windows = ids[order], version[order], first[order], windows[order]
+            new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (version[1:] != version[:-1])])[:len(ids)])
+            cuts = [*new.tolist(), len(ids)]
+            yield {"id": ids[new], "version": version[new], "first": [pack(first[i:j]) for i, j in zip(cuts, cuts[1:])],
+                   "windows": [pack(windows[i:j]) for i, j in zip(cuts, cuts[1:])]}
+
+    return run
 
 
-def table_of(rows: list[tuple], target: pa.Schema) -> pa.Table:
-    columns = zip(*rows) if rows else [()] * len(target)
-    return pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, target)], schema=target)
+def by_text(spans: DataFrame, open: bool) -> DataFrame:
+    """A row ``id, version, first, windows`` for each text that has spans."""
+    rows = spans.withColumnRenamed("shard", "bucket").repartition("bucket").sortWithinPartitions("bucket")
+    return map_stream(rows, gather_spans(open), "id long, version long, first binary, windows binary")
 
 
-def repeated_spans(docs: DataFrame, shards: int, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``SPANS`` of the windows to remove from ``docs`` (``shard, id, version, text``)."""
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """The windows to remove from ``docs`` (``id, version, text``), as :func:`by_text` gives them."""
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -322,37 +321,32 @@ def repeated_spans(docs: DataFrame, shards: int, min_bytes: int = MIN_BYTES) ->
                     yield dict(zip(("bucket", "id", "version", "runs", "key", "whole", "first", "windows"),
                                    zip(*rows) if rows else [()] * 8))
 
-    wanted = "bucket long, key binary, id binary, version binary, first binary, size binary, text binary"
-    columns = arrow_schema(wanted)
-
-    def open_text(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        open, cut, ids, versions, firsts = spans_by_text(spans, True), [], [], [], []
-        for row in docs.to_pylist() if open else ():
-            first, windows = open.get((row["id"], row["version"]), ((), ()))
-            if len(first):
-                text = row["text"].encode()
-                cut += [text[i:i + n + min_bytes - 1] for i, n in zip(first.tolist(), windows.tolist())]
-                ids.append(np.full(len(first), row["id"]))
-                versions.append(np.full(len(first), row["version"]))
-                firsts.append(first)
+    names = ("bucket", "key", "id", "version", "first", "size", "text")
+
+    def open_text(batch: pa.RecordBatch) -> dict:
+        cut, firsts = [], [unpack(f) for f in batch.column("first").to_pylist()]
+        for text, first, windows in zip(texts(batch, "text"), firsts, batch.column("windows").to_pylist()):
+            cut += [text[i:i + n + min_bytes - 1] for i, n in zip(first.tolist(), unpack(windows).tolist())]
         if not cut:
-            return table_of([], columns)
+            return dict.fromkeys(names, ())
         # All windows of a run have its key, the first one too.
         heads = np.frombuffer(b"".join([t[:min_bytes] for t in cut]), np.uint8)
         key = smallest(gram_hashes(heads), min_bytes)[::min_bytes]
-        id, version, first = map(np.concatenate, (ids, versions, firsts))
-        size = np.array([len(t) for t in cut])
-        return table_of([(b, key[r].tobytes(), id[r].tobytes(), version[r].tobytes(), first[r].tobytes(), pack(size[r]),
-                          b"".join([cut[i] for i in r.tolist()])) for b, r in split(key, shards)], columns)
+        count = [len(f) for f in firsts]
+        id, version = (np.repeat(batch.column(c).to_numpy(), count) for c in ("id", "version"))
+        first, size = np.concatenate(firsts), np.array([len(t) for t in cut])
+        return dict(zip(names, zip(*[(b, key[r].tobytes(), id[r].tobytes(), version[r].tobytes(), first[r].tobytes(),
+                                      pack(size[r]), b"".join([cut[i] for i in r.tolist()])) for b, r in split(key, shards)])))
 
     keyed = map_stream(docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= min_bytes)), runs,
                        "bucket long, id binary, version binary, runs binary, key binary, whole binary, first binary, "
                        "windows binary")
     spans = write_scratch(map_stream(keyed.repartition("bucket").sortWithinPartitions("bucket"), compare_runs(shards), SPANS),
                           "repeated-spans")
-    opened = docs.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(open_text, wanted)
-    return spans.union(map_stream(opened.repartition("bucket").sortWithinPartitions("bucket"),
-                                  compare_text(shards, min_bytes), SPANS))
+    opened = map_batches(docs.join(by_text(spans, True), ["id", "version"]), open_text,
+                         "bucket long, key binary, id binary, version binary, first binary, size binary, text binary")
+    compared = map_stream(opened.repartition("bucket").sortWithinPartitions("bucket"), compare_text(shards, min_bytes), SPANS)
+    return by_text(spans.union(compared), False)
 
 
 def write_scratch(df: DataFrame, name: str) -> DataFrame:
@@ -386,22 +380,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty result; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    shards = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    rows = rows.select(shard_of(F.col("id"), shards).alias("shard"), "id", F.xxhash64("text").alias("version"), "text")
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    columns = arrow_schema(schema)
-
-    def cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        gone, out = spans_by_text(spans, False), []
-        for row in docs.to_pylist():
-            text = row["text"].encode()
-            first, windows = gone.get((row["id"], row["version"]), (np.empty(0, int),) * 2)
-            kept, parts = cut_out(text, first.tolist(), (first + windows + min_bytes - 1).tolist())
-            out.append((row["id"], len(text), len(text) - len(kept), parts, kept))
-        return table_of(out, columns)
-
-    spans = repeated_spans(rows, shards, min_bytes)
-    return rows.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(cut, schema).withColumnRenamed("id", id_col)
+    rows = rows.withColumn("version", F.xxhash64("text"))
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        raw, kept = texts(batch, "text"), []
+        for text, first, windows in zip(raw, batch.column("first").to_pylist(), batch.column("windows").to_pylist()):
+            begin, count = unpack(first or b""), unpack(windows or b"")
+            kept.append(cut_out(text, begin.tolist(), (begin + count + min_bytes - 1).tolist()))
+        return {"id": batch.column("id"), "n_bytes": [len(t) for t in raw],
+                "n_removed": [len(t) - len(k) for t, (k, _) in zip(raw, kept)], "n_spans": [n for _, n in kept],
+                "kept": [k for k, _ in kept]}
+
+    return map_batches(rows.join(repeated_spans(rows, min_bytes), ["id", "version"], "left"), cut,
+                       "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
 
 
 def corpus_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
