@@ -119,13 +119,15 @@ def test_routes_match_exactly(spark):
 
 
 def test_group_first_and_top_n(spark):
-    rows = [(1, 0, "delta"), (1, 1, "kilo"), (1, 2, "bravo"), (2, 3, "echo"), (2, 4, "golf club"),
-            (3, 5, "lima"), (4, 6, "papa")]
-    df = spark.createDataFrame(rows, "k int, seq int, topic string")
-    first = {r.topic for r in rel.group_first_n(df, ["k"], 2, [F.col("seq")]).collect()}
-    assert first == {"delta", "kilo", "echo", "golf club", "lima", "papa"}
-    top = [r.topic for r in rel.group_top_n(df, ["k"], 2, [F.col("topic").desc()]).where("k = 1").orderBy("rank").collect()]
-    assert top == ["kilo", "delta"]
+    # A tie for second place, a null amount, a repeated row, a key with one row and a null key.
+    rows = [("north", 11, 40.0), ("north", 12, 75.5), ("north", 13, 40.0), ("north", 14, None), ("south", 21, 8.0),
+            ("south", 21, 8.0), ("south", 22, 9.0), ("west", 31, None), (None, 41, 1.0)]
+    df = spark.createDataFrame(rows, "region string, sale int, amount double")
+    first = sorted(r.sale for r in rel.group_first_n(df, ["region"], 2, [F.col("sale")]).collect())
+    assert first == [11, 12, 21, 21, 31, 41]
+    top = rel.group_top_n(df, ["region"], 2, [F.col("amount").desc_nulls_last(), F.col("sale")]).orderBy("region", "rank")
+    assert [(r.region, r.rank, r.sale) for r in top.collect()] == [
+        (None, 1, 41), ("north", 1, 12), ("north", 2, 11), ("south", 1, 22), ("south", 2, 21), ("west", 1, 31)]
 
 
 def small_graph(spark):

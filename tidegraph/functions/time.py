@@ -35,7 +35,7 @@ def parse_epoch_ms(text: Column) -> Column:
     Anything else (empty, null, formatted dates, decimals) gives null.
     """
     t = strip_space(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def tumble_start_ms(ms: Column, size_ms: int) -> Column:

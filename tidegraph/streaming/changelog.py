@@ -9,18 +9,19 @@ parts are written per batch id, so a re-run batch overwrites its own output.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .runner import cores, run_batches
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _join_changed(before: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys``, where null is a key like any other."""
+    changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return before.join(changed, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
 
 
 def retract_changelog(updating: DataFrame, keys: Sequence[str], folder: str, checkpoint: str) -> str:
@@ -32,13 +33,14 @@ def retract_changelog(updating: DataFrame, keys: Sequence[str], folder: str, che
     schema = updating.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = _read_or_empty(spark, f"{folder}/snapshot/batch_id={batch_id - 1}", schema)
+        prev = spark.read.schema(schema).parquet(f"{folder}/snapshot/batch_id={batch_id - 1}") if batch_id \
+            else spark.createDataFrame([], schema)
         cols = batch.columns
-        withdraw = prev.join(batch.select(*keys), list(keys), "left_semi").select(
+        withdraw = _join_changed(prev, batch, keys, "left_semi").select(
             F.lit(False).alias("is_add"), *cols)
         add = batch.select(F.lit(True).alias("is_add"), *cols)
         withdraw.unionByName(add).write.mode("overwrite").parquet(f"{folder}/changelog/batch_id={batch_id}")
-        snapshot = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch.select(*cols))
+        snapshot = _join_changed(prev, batch, keys, "left_anti").unionByName(batch.select(*cols))
         snapshot.write.mode("overwrite").parquet(f"{folder}/snapshot/batch_id={batch_id}")
 
     run_batches(updating, handle, checkpoint, "update", cores(spark))

@@ -304,7 +304,7 @@ class DeltaEvictProcessor(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True)
         if not self.rows.exists():
             self.handle.registerTimer(int(key[1]) + self.window_ms)
-        self.rows.put([(int(s), int(t), float(v)) for s, t, v in zip(batch["seq"], batch["event_ms"], batch["value"])])
+        self.rows.appendList([(int(s), int(t), float(v)) for s, t, v in zip(batch["seq"], batch["event_ms"], batch["value"])])
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
