@@ -128,6 +128,8 @@ def agreement(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np
     Given whether a document should go, the rules are taken to vote independently.
     The start trusts every rule somewhat, which also settles which class is which.
     """
+    if not len(patterns):
+        return np.zeros(0)
     votes = patterns[:, :, None] == np.arange(3)                   # pattern, rule, vote
     reject = (patterns == REJECT).sum(axis=1) / np.maximum((patterns != SILENT).sum(axis=1), 1)
     bad = np.clip(reject, 0.02, 0.98)
@@ -212,7 +214,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     voted = cut_lineage(map_batches(rows, vote, "id long, votes string"))
     counted = voted.groupBy("votes").count().collect()  # at most 3 to the number of rules
-    patterns = np.array([[int(v) for v in r["votes"]] for r in counted]).reshape(len(counted), -1)
+    patterns = np.array([[int(v) for v in r["votes"]] for r in counted], int).reshape(len(counted), sum(map(len, RULES.values())))
     counts, good, k = np.array([r["count"] for r in counted], float), np.ones(len(counted)), 0
     for rules in RULES.values():
         good *= 1 - agreement(patterns[:, k:k + len(rules)], counts)
