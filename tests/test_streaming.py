@@ -5,6 +5,7 @@ the watermark passes every real window; it is filtered from the results.
 """
 
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -29,6 +30,22 @@ def replay(spark, rows_table, folder):
     return spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
+def replay_late(spark, rows, times_ms, closing, folder, late_ms=600_000, batches=4):
+    """The rows in several batches, each row up to ``late_ms`` after its time, and a closing row in one more."""
+    rng = random.Random(5)
+    arrival = [t + rng.randrange(late_ms) for t in times_ms]
+    order = sorted(range(len(arrival)), key=arrival.__getitem__)
+    step = -(-len(order) // batches)
+    parts = [rows.take(order[i:i + step]) for i in range(0, len(order), step)]
+    parts.append(pa.Table.from_pylist([closing], schema=rows.schema))
+    os.makedirs(folder)
+    for k, part in enumerate(parts):
+        path = os.path.join(folder, f"part-{k}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))  # files are read in the order of their time
+    return spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
 def test_live_tumbling_sum_matches_batch(spark, sf001):
     orders = pq.read_table(os.path.join(sf001, "order_events.parquet"))
     base = tempfile.mkdtemp(prefix="replay-")
@@ -66,17 +83,13 @@ def test_live_rise_alerts_match_batch(spark, sf001):
     readings = pq.read_table(os.path.join(sf001, "sensor_readings.parquet")).filter(
         pa.compute.greater(pa.compute.field("reading_ms"), 0))
     base = tempfile.mkdtemp(prefix="replay-")
-    folder = os.path.join(base, "in")
-    os.makedirs(folder)
-    pq.write_table(readings, os.path.join(folder, "part-0.parquet"))
     # A made-up closing reading far in the future moves the watermark past every deadline.
-    closing = pa.Table.from_pylist([{"seq": 2**62, "sensor_id": "closing", "reading_ms": FAR, "temperature": 0.0}],
-                                   schema=readings.schema)
-    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
-    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
-    run_available(rise_alert_stream(s), os.path.join(base, "out"), os.path.join(base, "ck"))
+    closing = {"seq": 2**62, "sensor_id": "closing", "reading_ms": FAR, "temperature": 0.0}
+    s = replay_late(spark, readings, readings["reading_ms"].to_pylist(), closing, os.path.join(base, "in"))
+    run_available(rise_alert_stream(s, "10 minutes"), os.path.join(base, "out"), os.path.join(base, "ck"))
     got = spark.read.parquet(os.path.join(base, "out")).where("sensor_id <> 'closing'")
-    batch = spark.read.parquet(os.path.join(folder, "part-0.parquet")).where("temperature IS NOT NULL AND NOT isnan(temperature)")
+    batch = spark.read.parquet(os.path.join(base, "in")).where(
+        "sensor_id <> 'closing' AND temperature IS NOT NULL AND NOT isnan(temperature)")
     want = rise_alerts(batch, "sensor_id", "reading_ms", "seq", "temperature", 1_000)
     missing = want.exceptAll(got).collect()
     assert got.exceptAll(want).count() == 0 and not missing, missing
@@ -88,18 +101,13 @@ def test_live_inactivity_counts_match_batch(spark, sf001):
     orders = pq.read_table(os.path.join(sf001, "order_events.parquet")).filter(
         pa.compute.greater(pa.compute.field("event_ms"), 0))
     base = tempfile.mkdtemp(prefix="replay-")
-    folder = os.path.join(base, "in")
-    os.makedirs(folder)
-    pq.write_table(orders, os.path.join(folder, "part-0.parquet"))
     # A made-up closing order of a made-up user, far in the future.
-    closing = pa.Table.from_pylist([{"order_id": 2**62, "user_id": -1, "product": None, "amount": None,
-                                     "event_ms": FAR}], schema=orders.schema)
-    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
-    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
-    run_available(inactivity_stream(s), os.path.join(base, "out"), os.path.join(base, "ck"))
+    closing = {"order_id": 2**62, "user_id": -1, "product": None, "amount": None, "event_ms": FAR}
+    s = replay_late(spark, orders, orders["event_ms"].to_pylist(), closing, os.path.join(base, "in"))
+    run_available(inactivity_stream(s, "10 minutes"), os.path.join(base, "out"), os.path.join(base, "ck"))
     got = spark.read.parquet(os.path.join(base, "out")).where("user_id <> -1")
-    want = inactivity_counts(spark.read.parquet(os.path.join(folder, "part-0.parquet")), "user_id", "event_ms",
-                             "order_id", 60_000)
+    want = inactivity_counts(spark.read.parquet(os.path.join(base, "in")).where("event_ms < %d" % FAR), "user_id",
+                             "event_ms", "order_id", 60_000)
     missing = want.exceptAll(got).collect()
     assert got.exceptAll(want).count() == 0 and not missing, missing[:5]
 
@@ -122,7 +130,7 @@ def test_live_count_trigger_matches_batch(spark, sf001):
     s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
     tokens = s.where((F.col("topic") == "word_feed") & F.col("value").isNotNull()).select(
         "broker_ts", F.explode(word_tokens(decode_utf8(F.col("value")))).alias("word"))
-    run_available(count_trigger_stream(tokens), os.path.join(base, "out"), os.path.join(base, "ck"))
+    run_available(count_trigger_stream(tokens, "1 second"), os.path.join(base, "out"), os.path.join(base, "ck"))
     got = spark.read.parquet(os.path.join(base, "out")).where("word <> 'closing'")
     want = alerts.word_count_batches(spark, sf001)
     missing = want.exceptAll(got).collect()
@@ -135,17 +143,13 @@ def test_live_delta_evict_matches_batch(spark, sf001):
     from tidegraph.streaming.stateful import delta_evict_stream
     quotes = pq.read_table(os.path.join(sf001, "quote_ticks.parquet"))
     base = tempfile.mkdtemp(prefix="replay-")
-    folder = os.path.join(base, "in")
-    os.makedirs(folder)
-    pq.write_table(quotes, os.path.join(folder, "part-0.parquet"))
     # A made-up closing quote far in the future fires every window-end timer.
-    closing = pa.Table.from_pylist([{"seq": 2**62, "time_ms": str(FAR), "code": "closing", "value": 1.0}],
-                                   schema=quotes.schema)
-    pq.write_table(closing, os.path.join(folder, "part-1.parquet"))
-    s = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    closing = {"seq": 2**62, "time_ms": str(FAR), "code": "closing", "value": 1.0}
+    times = [int(t) if t and t.strip().isdigit() else 0 for t in quotes["time_ms"].to_pylist()]
+    s = replay_late(spark, quotes, times, closing, os.path.join(base, "in"))
     parsed = s.select("seq", "code", parse_epoch_ms(F.col("time_ms")).alias("event_ms"), "value").where(
         "event_ms IS NOT NULL AND event_ms > 0 AND value IS NOT NULL")
-    run_available(delta_evict_stream(parsed), os.path.join(base, "out"), os.path.join(base, "ck"))
+    run_available(delta_evict_stream(parsed, "10 minutes"), os.path.join(base, "out"), os.path.join(base, "ck"))
     got = spark.read.parquet(os.path.join(base, "out")).where("code <> 'closing'")
     want = alerts.quote_delta_evict(spark, sf001).where("event_ms > 0")
     missing = want.exceptAll(got).collect()

@@ -1,8 +1,9 @@
 """Keyed state in live streams: Spark's stateful processor API with list and value state.
 
-Rows of one key reach the processor in micro-batch chunks, unsorted; each chunk
-is sorted by the arrival column before it touches the state, so results do not
-depend on where batches are cut as long as the input arrives in order.
+Rows of one key reach the processor in micro-batch chunks, unsorted. Threshold alerts
+sort each chunk by the arrival column. The processors that go by event time keep rows
+until the watermark has passed them, so neither their order within the delay nor the
+cuts between batches change a result.
 """
 
 from __future__ import annotations
@@ -78,81 +79,106 @@ def threshold_alert_stream(orders: DataFrame, threshold: int = 100, size: int =
             .transformWithStateInPandas(ThresholdAlertProcessor(threshold, size), ALERT_SCHEMA, "append", "none"))
 
 
-class RiseAlertProcessor(StatefulProcessor):
+class InOrderProcessor(StatefulProcessor):
+    """Takes a key's rows in order of time, each once the watermark has passed it.
+
+    Rows may come in any order and in any batches within the watermark delay. State:
+    the rows that still wait. Subclasses keep what they need between two calls of
+    ``take`` and leave a timer for their own deadlines.
+    """
+
+    def __init__(self, time_col: str, tiebreak: str, value_col: str):
+        self.time_col, self.tiebreak, self.value_col = time_col, tiebreak, value_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", StructType([
+            StructField("t", LongType()), StructField("tiebreak", LongType()), StructField("v", DoubleType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            columns = (batch[c] for c in (self.time_col, self.tiebreak, self.value_col))
+            self.waiting.appendList([(int(t), int(n), float(v)) for t, n, v in zip(*columns)])
+            self.handle.registerTimer(int(batch[self.time_col].min()))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs()
+        held = sorted(tuple(r) for r in self.waiting.get()) if self.waiting.exists() else []
+        due = [r for r in held if r[0] <= passed]
+        if due:
+            self.waiting.clear()
+            if len(due) < len(held):
+                self.waiting.put(held[len(due):])
+                self.handle.registerTimer(held[len(due)][0])
+        out = self.take(key[0], due, passed)
+        if out:
+            yield pd.DataFrame(out, columns=self.out_cols)
+
+    def take(self, key, rows: list[tuple[int, int, float]], passed: int) -> list[tuple]:
+        """Results of the next rows; no other row up to the time ``passed`` will come."""
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
+
+
+class RiseAlertProcessor(InOrderProcessor):
     """Alerts when a key's value rises and then does not fall for ``hold_ms`` (event time).
 
-    State per key: the last value, and the pending deadline with the rise that
-    set it. Within a micro-batch a key's rows are taken in (time, tiebreak) order
-    and a pending deadline fires before the first row later than it; an
-    event-time timer fires it when the key stays silent and the watermark passes.
+    State per key: the last value, and the pending deadline with the rise that set it.
+    A row exactly on the deadline can still call the alert off.
     """
 
     def __init__(self, key_col: str, time_col: str, tiebreak: str, value_col: str, hold_ms: int = 1_000):
-        self.key_col, self.time_col, self.tiebreak, self.value_col, self.hold_ms = \
-            key_col, time_col, tiebreak, value_col, hold_ms
+        super().__init__(time_col, tiebreak, value_col)
+        self.hold_ms, self.out_cols = hold_ms, [key_col, "alert_ms", "rise_ms"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.last = handle.getValueState("last", StructType([StructField("v", DoubleType())]))
         self.pending = handle.getValueState(
             "pending", StructType([StructField("deadline", LongType()), StructField("rise", LongType())]))
 
-    def _emit(self, key, deadline, rise):
-        return (key, deadline, rise)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values([self.time_col, self.tiebreak], kind="stable")
-        prev = self.last.get()[0] if self.last.exists() else None
+    def take(self, key, rows, passed):
+        last = self.last.get()[0] if self.last.exists() else None
         deadline, rise = self.pending.get() if self.pending.exists() else (None, None)
-        old_deadline = deadline
         out = []
-        for t, v in zip(batch[self.time_col], batch[self.value_col]):
-            t = int(t)
+        for t, _, v in rows:
             if deadline is not None and t > deadline:
-                out.append((key[0], deadline, rise))
-                deadline, rise = None, None
-            if prev is None or v < prev:
-                deadline, rise = None, None
-            elif v > prev and deadline is None:
+                out.append((key, deadline, rise))
+                deadline = None
+            if last is None or v < last:
+                deadline = None
+            elif v > last and deadline is None:
                 deadline, rise = t + self.hold_ms, t
-            prev = float(v)
-        self.last.update((prev,))
-        if old_deadline is not None and old_deadline != deadline:
-            self.handle.deleteTimer(old_deadline)
+            last = v
+        if deadline is not None and deadline <= passed:
+            out.append((key, deadline, rise))
+            deadline = None
+        if rows:
+            self.last.update((last,))
         if deadline is None:
             self.pending.clear()
         else:
             self.pending.update((deadline, rise))
-            if deadline != old_deadline:
-                self.handle.registerTimer(deadline)
-        if out:
-            yield pd.DataFrame(out, columns=[self.key_col, "alert_ms", "rise_ms"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.pending.exists():
-            deadline, rise = self.pending.get()
-            if deadline == expiredTimerInfo.getExpiryTimeInMs():
-                self.pending.clear()
-                yield pd.DataFrame([(key[0], deadline, rise)], columns=[self.key_col, "alert_ms", "rise_ms"])
-
-    def close(self) -> None:
-        pass
+            self.handle.registerTimer(deadline)
+        return out
 
 
-def rise_alert_stream(readings: DataFrame, key_col: str = "sensor_id", time_col: str = "reading_ms",
-                      tiebreak: str = "seq", value_col: str = "temperature", hold_ms: int = 1_000,
-                      delay: str = "0 seconds") -> DataFrame:
+def rise_alert_stream(readings: DataFrame, delay: str, key_col: str = "sensor_id", time_col: str = "reading_ms",
+                      tiebreak: str = "seq", value_col: str = "temperature", hold_ms: int = 1_000) -> DataFrame:
     """Rise alerts over a live reading stream with value state and event-time timers.
 
-    The stream's event time is ``time_col`` (epoch ms); rows behind the
-    watermark are dropped by Spark, so the stream agrees with the batch job for
-    rows that arrive within ``delay``.
+    The stream's event time is ``time_col`` (epoch ms). Results equal those of the batch
+    job for rows at most ``delay`` late, however they are ordered; Spark drops later ones.
+    Rows without a time or value are left out.
     """
     spark = readings.sparkSession
     ship_package(spark)
     _portable_processors()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    usable = readings.where(F.col(value_col).isNotNull() & ~F.isnan(value_col))
+    usable = readings.where(F.col(time_col).isNotNull() & F.col(value_col).isNotNull() & ~F.isnan(value_col))
     timed = usable.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", delay)
     schema = f"{key_col} string, alert_ms bigint, rise_ms bigint"
     return (timed.select(key_col, time_col, tiebreak, value_col, "_event_ts").groupBy(key_col)
@@ -160,7 +186,7 @@ def rise_alert_stream(readings: DataFrame, key_col: str = "sensor_id", time_col:
                                         schema, "append", "EventTime"))
 
 
-class InactivityProcessor(StatefulProcessor):
+class InactivityProcessor(InOrderProcessor):
     """Emits a key's running row count each time ``timeout_ms`` of event time pass without a row.
 
     State per key: the count (never reset) and the pending deadline. A row exactly
@@ -168,52 +194,49 @@ class InactivityProcessor(StatefulProcessor):
     """
 
     def __init__(self, key_col: str, time_col: str, tiebreak: str, timeout_ms: int):
-        self.key_col, self.time_col, self.tiebreak, self.timeout_ms = key_col, time_col, tiebreak, timeout_ms
+        super().__init__(time_col, tiebreak, time_col)
+        self.timeout_ms, self.out_cols = timeout_ms, [key_col, "emit_ms", "count"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
         self.deadline = handle.getValueState("deadline", StructType([StructField("t", LongType())]))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values([self.time_col, self.tiebreak], kind="stable")
+    def take(self, key, rows, passed):
         n = self.count.get()[0] if self.count.exists() else 0
         deadline = self.deadline.get()[0] if self.deadline.exists() else None
-        old = deadline
         out = []
-        for t in batch[self.time_col]:
-            t = int(t)
+        for t, _, _ in rows:
             if deadline is not None and t > deadline:
-                out.append((key[0], deadline, n))
+                out.append((key, deadline, n))
             n += 1
             deadline = t + self.timeout_ms
-        self.count.update((n,))
-        self.deadline.update((deadline,))
-        if old is not None and old != deadline:
-            self.handle.deleteTimer(old)
-        if deadline != old:
-            self.handle.registerTimer(deadline)
-        if out:
-            yield pd.DataFrame(out, columns=[self.key_col, "emit_ms", "count"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.deadline.exists() and self.deadline.get()[0] == expiredTimerInfo.getExpiryTimeInMs():
+        if deadline is not None and deadline <= passed:
+            out.append((key, deadline, n))
+            deadline = None
+        if rows:
+            self.count.update((n,))
+        if deadline is None:
             self.deadline.clear()
-            yield pd.DataFrame([(key[0], expiredTimerInfo.getExpiryTimeInMs(), self.count.get()[0])],
-                               columns=[self.key_col, "emit_ms", "count"])
+        else:
+            self.deadline.update((deadline,))
+            self.handle.registerTimer(deadline)
+        return out
 
-    def close(self) -> None:
-        pass
 
+def inactivity_stream(events: DataFrame, delay: str, key_col: str = "user_id", time_col: str = "event_ms",
+                      tiebreak: str = "order_id", timeout_ms: int = 60_000) -> DataFrame:
+    """Inactivity counts over a live stream with value state and event-time timers.
 
-def inactivity_stream(events: DataFrame, key_col: str = "user_id", time_col: str = "event_ms",
-                      tiebreak: str = "order_id", timeout_ms: int = 60_000, delay: str = "0 seconds") -> DataFrame:
-    """Inactivity counts over a live stream with value state and event-time timers."""
+    Results equal those of the batch job for rows at most ``delay`` late, however they
+    are ordered; Spark drops later ones. Rows without a time are left out.
+    """
     spark = events.sparkSession
     ship_package(spark)
     _portable_processors()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    timed = events.withColumn("_event_ts", F.timestamp_millis(time_col)).withWatermark("_event_ts", delay)
+    timed = events.where(F.col(time_col).isNotNull()).withColumn("_event_ts", F.timestamp_millis(time_col)) \
+        .withWatermark("_event_ts", delay)
     key_type = dict(events.dtypes)[key_col]
     schema = f"{key_col} {key_type}, emit_ms bigint, count bigint"
     return (timed.select(key_col, time_col, tiebreak, "_event_ts").groupBy(key_col)
@@ -269,8 +292,8 @@ class CountTriggerProcessor(StatefulProcessor):
         pass
 
 
-def count_trigger_stream(tokens: DataFrame, time_col: str = "broker_ts", size: int = 2,
-                         window_ms: int = 10_000, delay: str = "0 seconds") -> DataFrame:
+def count_trigger_stream(tokens: DataFrame, delay: str, time_col: str = "broker_ts", size: int = 2,
+                         window_ms: int = 10_000) -> DataFrame:
     """Word batches per tumbling window over a live token stream (``word`` plus a timestamp column)."""
     spark = tokens.sparkSession
     ship_package(spark)
@@ -321,8 +344,7 @@ class DeltaEvictProcessor(StatefulProcessor):
         pass
 
 
-def delta_evict_stream(quotes: DataFrame, threshold: float = 10.0, window_ms: int = 20_000,
-                       delay: str = "0 seconds") -> DataFrame:
+def delta_evict_stream(quotes: DataFrame, delay: str, threshold: float = 10.0, window_ms: int = 20_000) -> DataFrame:
     """Quote eviction per instrument and window over a live stream of (seq, code, event_ms, value)."""
     spark = quotes.sparkSession
     ship_package(spark)
