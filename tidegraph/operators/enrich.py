@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import collections
 import concurrent.futures as cf
-import threading
-import time
 import glob
+import itertools
 import os
+import time
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,15 +51,39 @@ def lookup_column(keys: "pa.Array", table: "pa.Table", key: str, value: str) ->
     return pc.take(table.column(value).combine_chunks(), idx)
 
 
+def finished_lookups(pool: cf.Executor, fn: Callable, keys: list, capacity: int,
+                     timeout_s: float) -> Iterator[dict[int, object]]:
+    """Answers by position in ``keys``, those that are ready together at a time.
+
+    Raises TimeoutError once a lookup has taken, or hangs for, more than ``timeout_s``.
+    """
+
+    def timed(key):
+        begun = time.monotonic()
+        return fn(key), time.monotonic() - begun
+
+    todo, running = enumerate(keys), {}
+    while True:
+        for i, key in itertools.islice(todo, capacity - len(running)):
+            running[pool.submit(timed, key)] = i
+        if not running:
+            return
+        done, _ = cf.wait(running, timeout_s, cf.FIRST_COMPLETED)
+        ready = {running.pop(f): f.result() for f in done}
+        if not ready or any(seconds > timeout_s for _, seconds in ready.values()):
+            raise TimeoutError(f"a lookup took longer than {timeout_s} s")
+        yield {i: answer for i, (answer, _) in ready.items()}
+
+
 def async_lookup(df: DataFrame, lookup: Callable[[object], object], key_col: str, out_col: str,
                  out_type: str, ordered: bool = True, capacity: int = 20,
                  timeout_s: float = 1.0, make_lookup: Callable[[], Callable] | None = None) -> DataFrame:
     """Enrich each row by a concurrent lookup of ``key_col``.
 
-    At most ``capacity`` lookups are in flight per task; a lookup that raises or
-    takes longer than ``timeout_s`` fails the task (and so the job). With
-    ``ordered`` results leave in the order rows arrived within the partition;
-    otherwise each row leaves as soon as its lookup completes.
+    Each distinct key of a batch is looked up once, at most ``capacity`` at a time per
+    task; a lookup that raises or takes longer than ``timeout_s`` fails the task (and so
+    the job). With ``ordered`` results leave in the order rows arrived within the
+    partition; otherwise rows leave as soon as their key's lookup completes.
     ``make_lookup`` builds the lookup once per task (a client, a shipped table).
     """
     ship_package(df.sparkSession)
@@ -67,51 +91,22 @@ def async_lookup(df: DataFrame, lookup: Callable[[object], object], key_col: str
 
     def run(batches: Iterator[pd.DataFrame]):
         fn = make_lookup() if make_lookup else lookup
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
+        pool = cf.ThreadPoolExecutor(max_workers=capacity)
+        try:
             for pdf in batches:
-                keys = pdf[key_col].tolist()
-                results: list = [None] * len(keys)
+                codes, keys = pd.factorize(pdf[key_col], use_na_sentinel=False)
+                keys = [None if pd.isna(k) else k for k in keys.tolist()]
+                rows = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes, minlength=len(keys)))[:-1])
+                answers: dict[int, object] = {}
+                for ready in finished_lookups(pool, fn, keys, capacity, timeout_s):
+                    if ordered:
+                        answers.update(ready)
+                    else:
+                        at = np.concatenate([rows[i] for i in ready])
+                        yield pdf.iloc[at].assign(**{out_col: [ready[c] for c in codes[at]]})
                 if ordered:
-                    window: collections.deque = collections.deque()
-                    for i, k in enumerate(keys):
-                        if len(window) == capacity:
-                            j, fut = window.popleft()
-                            results[j] = fut.result(timeout=timeout_s)
-                        window.append((i, pool.submit(fn, k)))
-                    while window:
-                        j, fut = window.popleft()
-                        results[j] = fut.result(timeout=timeout_s)
-                    out = pdf.copy()
-                    out[out_col] = results
-                    yield out
-                else:
-                    # Completion order: a done-callback records each finished lookup and
-                    # frees its slot; a full pool blocks new submissions.
-                    slots = threading.BoundedSemaphore(capacity)
-                    finished: list = []
-
-                    def timed(k, fn=fn):
-                        t0 = time.monotonic()
-                        r = fn(k)
-                        if time.monotonic() - t0 > timeout_s:
-                            raise TimeoutError("lookup took longer than the timeout")
-                        return r
-
-                    def on_done(fut, i):
-                        finished.append((i, fut))
-                        slots.release()
-
-                    futs = []
-                    for i, k in enumerate(keys):
-                        if not slots.acquire(timeout=timeout_s):
-                            raise TimeoutError("lookup took longer than the timeout")
-                        fut = pool.submit(timed, k)
-                        fut.add_done_callback(lambda f, i=i: on_done(f, i))
-                        futs.append(fut)
-                    cf.wait(futs)
-                    order = [i for i, _ in finished]
-                    out = pdf.iloc[order].copy()
-                    out[out_col] = [f.result() for _, f in finished]
-                    yield out
+                    yield pdf.assign(**{out_col: [answers[c] for c in codes]})
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)  # a hanging lookup must not hold the task
 
     return df.mapInPandas(run, schema)
