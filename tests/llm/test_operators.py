@@ -153,6 +153,13 @@ def test_quotations_thread_messages(spark):
                                                  (1, 2, 3, 2, "The last."), (4, 0, 4, None, "Elsewhere."), (5, 0, 5, None, "")]
 
 
+def test_long_exchanges_and_side_branches_thread_to_their_first_message(spark):
+    # Made-up mail: each message quotes the one before it, but 12 answers message 3.
+    mail = [(k, f"Line {k}." + (f"\n> Line {3 if k == 12 else k - 1}." if k else ""), "a") for k in range(13)]
+    got = quotations.conversations_by_quotes(spark.createDataFrame(mail, "message_id long, text string, mailbox string"))
+    assert {(r.conversation, r.message_id, r.depth) for r in got.collect()} == {(0, k, 4 if k == 12 else k) for k in range(13)}
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/1", "same"), (2, None, "same"), (3, "http://a/3", "ünique"), (4, "http://a/4", None)]
     folder = scratch_path(spark, "archives")

@@ -61,13 +61,13 @@ def conversations_by_quotes(messages: DataFrame, id_col: str = "message_id", tex
     rows = messages.select(F.col(scope_col).alias("scope"), F.col(id_col).cast("long").alias("id"),
                            F.col(text_col).cast("string").alias("text"))
     links = cut_lineage(reply_links(rows))
-    tops = cut_lineage(links.select("id", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth")))
-    while True:  # each step doubles how far up every message sees
-        above = tops.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        moved = cut_lineage(tops.join(above, "top", "left"))
-        tops = moved.select("id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if moved.where("next is not null").isEmpty():
-            break
-    return rows.join(links, "id", "left").join(tops, "id", "left").select(
+    climbing = cut_lineage(links.select("id", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth")))
+    arrived = climbing.limit(0)
+    while not climbing.isEmpty():  # each step doubles how far up a message sees; those at a first message stay there
+        above = arrived.union(climbing).select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        moved = cut_lineage(climbing.join(above, "top", "left"))
+        arrived = arrived.union(moved.where("next is null").select("id", "top", "depth"))
+        climbing = moved.where("next is not null").select("id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
+    return rows.join(links, "id", "left").join(arrived, "id", "left").select(
         F.coalesce("top", "id").alias("conversation"), F.coalesce("depth", F.lit(0)).alias("depth"), F.col("id").alias(id_col),
         "reply_to", without_quotes(F.coalesce("text", F.lit(""))).alias("text")).orderBy("conversation", "depth", id_col)
