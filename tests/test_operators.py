@@ -183,6 +183,24 @@ def test_round_aggregate_single_round(spark):
     assert res.rounds == 1 and [r.aggregate for r in res.aggregate_table().collect()] == [17]
 
 
+def test_next_round_reads_the_last_rounds_aggregate(spark):
+    v = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "id long, value long")
+    e = spark.createDataFrame([(1, 2, 0), (2, 3, 0)], "src long, dst long, value long")
+    res = it.vertex_centric(Graph(v, e), lambda o, m: m + F.coalesce(it.LAST_AGGREGATE, F.lit(0)), lambda o, m: F.lit(True),
+                            lambda d, w: d, F.max, 10, initially_active=v.where("id = 1"), round_aggregate=F.sum)
+    # The third vertex gets 1 from the second, and adds the first round's sum.
+    assert {r.id: r.value for r in res.vertices.collect()} == {1: 1, 2: 1, 3: 2}
+    assert [(r.round, r.aggregate) for r in res.aggregate_table().orderBy("round").collect()] == [(1, 1), (2, 2), (3, 4)]
+
+
+def test_vertices_read_single_messages_without_a_combiner(spark):
+    v = spark.createDataFrame([(1, 5), (2, 7), (3, 7), (4, 0)], "id long, value long")
+    e = spark.createDataFrame([(k, 4, 0) for k in (1, 2, 3)], "src long, dst long, value long")
+    how_often_largest = lambda o, m: F.size(F.filter(m, lambda x: x == F.array_max(m))).cast("long")
+    res = it.vertex_centric(Graph(v, e), how_often_largest, lambda o, m: F.size(m) > 0, lambda d, w: d, None, 10)
+    assert res.converged and {r.id: r.value for r in res.vertices.collect()} == {1: 5, 2: 7, 3: 7, 4: 2}
+
+
 def test_sources_sequence_and_rows(spark):
     from tidegraph.sources import tables
     s = tables.sequence(spark, 5, copies=2, partitions=2)

@@ -21,6 +21,9 @@ from .core import Graph
 
 Combine = Callable[[Column], Column]
 
+# Column with the global aggregate of the round before: null in the first round, or without an aggregate.
+LAST_AGGREGATE = "last_aggregate"
+
 
 @dataclass
 class IterationResult:
@@ -37,37 +40,48 @@ class IterationResult:
 
 
 def _run(vertices: DataFrame, edges: DataFrame, initial_active: DataFrame | None,
-         send: Callable[[Column, Column], Column], combine: Combine,
+         send: Callable[[Column, Column], Column], combine: Combine | None,
          update: Callable[[Column, Column], Column], changed: Callable[[Column, Column], Column],
          max_rounds: int, round_aggregate: Combine | None = None) -> IterationResult:
     """Shared loop.
 
     ``send(src_value, edge_value)`` gives a message; ``combine`` reduces messages
-    per target; ``update(old, msg)`` gives the new value and ``changed(old, msg)``
-    whether the vertex takes part in the next round.
+    per target (without it they stay apart, as an array); ``update(old, msg)`` gives
+    the new value and ``changed(old, msg)`` whether the vertex takes part in the next round.
     """
     v = cut_lineage(vertices.select("id", "value"))
     active = v if initial_active is None else initial_active.select("id", "value")
     e = edges.select("src", "dst", F.col("value").alias("edge_value"))
     aggregates: list[DataFrame] = []
+    last = F.lit(None)
     rounds = 0
     converged = False
+
+    def messages() -> DataFrame:
+        """What the active vertices send in this round, per target."""
+        return (active.withColumn(LAST_AGGREGATE, last).join(e, active["id"] == e["src"], "inner")
+                .select(F.col("dst").alias("id"), send(F.col("value"), F.col("edge_value")).alias("msg"))
+                .where(F.col("msg").isNotNull())
+                .groupBy("id").agg((combine or F.collect_list)(F.col("msg")).alias("msg")))
+
     while True:
+        recorded = last
         if round_aggregate is not None:
-            aggregates.append(v.agg(round_aggregate(F.col("value")).alias("aggregate"))
-                              .select(F.lit(rounds + 1).alias("round"), "aggregate"))
+            total = v.agg(round_aggregate(F.col("value")).alias("aggregate"))
+            recorded = F.lit(total.first()[0]).cast(total.schema["aggregate"].dataType)
+            if rounds == 0:
+                last = F.lit(None).cast(total.schema["aggregate"].dataType)
+            aggregates.append(v.sparkSession.range(1).select(F.lit(rounds + 1).alias("round"),
+                                                             recorded.alias("aggregate")))
         if rounds >= max_rounds:
             break
-        msgs = (active.join(e, active["id"] == e["src"], "inner")
-                .select(F.col("dst").alias("id"), send(F.col("value"), F.col("edge_value")).alias("msg"))
-                .where(F.col("msg").isNotNull())
-                .groupBy("id").agg(combine(F.col("msg")).alias("msg")))
-        joined = v.join(msgs, "id", "left")
+        joined = v.join(messages(), "id", "left").withColumn(LAST_AGGREGATE, last)
         hit = F.col("msg").isNotNull() & changed(F.col("value"), F.col("msg"))
         flagged = cut_lineage(joined.withColumn("_changed", F.coalesce(hit, F.lit(False)))
                               .withColumn("value", F.when(F.col("_changed"), update(F.col("value"), F.col("msg")))
-                                          .otherwise(F.col("value"))).drop("msg"))
+                                          .otherwise(F.col("value"))).drop("msg", LAST_AGGREGATE))
         rounds += 1
+        last = recorded
         active = flagged.where("_changed").select("id", "value")
         v = flagged.select("id", "value")
         if active.isEmpty():
@@ -75,9 +89,7 @@ def _run(vertices: DataFrame, edges: DataFrame, initial_active: DataFrame | None
             break
     if not converged and rounds >= max_rounds:
         # Work is left when another round would still change a vertex.
-        probe = (active.join(e, active["id"] == e["src"], "inner")
-                 .select(F.col("dst").alias("id"), send(F.col("value"), F.col("edge_value")).alias("msg"))
-                 .groupBy("id").agg(combine(F.col("msg")).alias("msg")).join(v, "id")
+        probe = (v.join(messages(), "id").withColumn(LAST_AGGREGATE, last)
                  .where(changed(F.col("value"), F.col("msg"))))
         converged = probe.isEmpty()
     return IterationResult(v, rounds, converged, aggregates)
@@ -85,10 +97,14 @@ def _run(vertices: DataFrame, edges: DataFrame, initial_active: DataFrame | None
 
 def vertex_centric(graph: Graph, compute_update: Callable[[Column, Column], Column],
                    compute_changed: Callable[[Column, Column], Column],
-                   message: Callable[[Column, Column], Column], combiner: Combine, max_rounds: int,
+                   message: Callable[[Column, Column], Column], combiner: Combine | None, max_rounds: int,
                    initially_active: DataFrame | None = None, round_aggregate: Combine | None = None
                    ) -> IterationResult:
-    """Each round a vertex reads its combined messages, may update, and (if it did) sends new ones."""
+    """Each round a vertex reads its messages, may update, and (if it did) sends new ones.
+
+    Without a combiner the vertex functions get the single messages of the round as an
+    array, in no fixed order. Give one wherever vertices can have very many in-edges.
+    """
     return _run(graph.vertices, graph.edges, initially_active, message, combiner, compute_update,
                 compute_changed, max_rounds, round_aggregate)
 

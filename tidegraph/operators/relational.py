@@ -61,21 +61,20 @@ def checked_small(df: DataFrame, max_rows: int = MAX_SIDE_ROWS, what: str = "sid
     return df
 
 
-def cross_small(left: DataFrame, right: DataFrame, max_right_rows: int = MAX_SIDE_ROWS) -> DataFrame:
-    """Every (left, right) pair, broadcasting ``right`` after checking its size.
+def cross_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every (left, right) pair, for grids whose output is the product itself (every kind x every day).
 
-    For grids whose output is the product itself (every kind x every day).
+    Spark broadcasts a side when it is small enough and pairs up partitions otherwise.
     """
-    small = checked_small(right, max_right_rows, "cross-join side")
-    return left.crossJoin(F.broadcast(small))
+    return left.crossJoin(right)
 
 
-def attach_list(df: DataFrame, side: DataFrame, value_col: str, list_col: str,
-                max_side_rows: int = MAX_SIDE_ROWS) -> DataFrame:
-    """Attach the whole (size-checked) ``side`` column, sorted, as one list to every row."""
-    checked_small(side, max_side_rows, "side list")
-    one_row = side.agg(F.sort_array(F.collect_list(value_col)).alias(list_col))
-    return df.crossJoin(F.broadcast(one_row))
+def attach_list(df: DataFrame, side: DataFrame, value_col: str, list_col: str) -> DataFrame:
+    """Attach the whole ``side`` column, sorted, as one list to every row.
+
+    The list is part of each output row, so it is meant for small sides.
+    """
+    return df.crossJoin(side.agg(F.sort_array(F.collect_list(value_col)).alias(list_col)))
 
 
 def route(df: DataFrame, col: str, routes: Sequence[str], default: str = "main",

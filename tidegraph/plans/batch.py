@@ -216,8 +216,11 @@ class PartitionResource(contextlib.AbstractContextManager):
         return False
 
 
-def map_partitions_passthrough(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
-    """Page hits processed partition by partition around one shared resource, unchanged."""
+def map_partitions_passthrough(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """Page hits processed partition by partition around one shared resource, unchanged.
+
+    Without a number of partitions, those of the scan are used, which grow with the table.
+    """
     hits = read_table(spark, base_dir, "page_hits").select("seq", "terminal", "url", "hit_ms")
 
     def passthrough(resource, pdf):

@@ -85,7 +85,7 @@ def kind_day_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     kinds = read_table(spark, base_dir, "sensor_sites").select("kind").distinct()
     days = (read_table(spark, base_dir, "sensor_readings")
             .select(utc_date_of_ms(F.col("reading_ms")).alias("day")).distinct())
-    return rel.cross_small(days, kinds).select("kind", "day")
+    return rel.cross_pairs(days, kinds).select("kind", "day")
 
 
 KIND_DAY_GRID_SQL = """
@@ -98,9 +98,9 @@ def broadcast_site_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading with the sorted list of alarm-equipped sensor ids and whether it is one."""
     readings = read_table(spark, base_dir, "sensor_readings").select("seq", "sensor_id")
     alarm_ids = read_table(spark, base_dir, "sensor_sites").where(F.col("alarm_c").isNotNull()).select("sensor_id")
-    out = rel.attach_list(readings, alarm_ids, "sensor_id", "alarm_ids")
-    has = F.coalesce(F.array_contains(F.col("alarm_ids"), F.col("sensor_id")), F.lit(False))
-    return out.select("seq", "sensor_id", "alarm_ids", has.alias("has_alarm"))
+    flagged = readings.join(alarm_ids.distinct().withColumn("listed", F.lit(True)), "sensor_id", "left")
+    out = rel.attach_list(flagged, alarm_ids, "sensor_id", "alarm_ids")
+    return out.select("seq", "sensor_id", "alarm_ids", F.coalesce("listed", F.lit(False)).alias("has_alarm"))
 
 
 BROADCAST_SITE_LIST_SQL = """
@@ -177,9 +177,6 @@ FROM sensor_readings r
 def reading_site_lookup_unordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same enrichment, each row released as soon as its lookup completes."""
     readings = read_table(spark, base_dir, "sensor_readings").select("seq", "sensor_id", "reading_ms")
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if readings.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        readings = readings.repartition(tasks)
     return enrich.async_lookup(readings, None, "sensor_id", "sites", "array<string>",
                                ordered=False, make_lookup=_site_lookup(spark, base_dir))
 

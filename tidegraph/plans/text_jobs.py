@@ -128,10 +128,9 @@ READING_NESTED = {"fw": [("ver", "string"), ("build", "int")]}
 def json_decode_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading messages decoded under a fixed schema; a field of the wrong JSON type is null."""
     rows = topic_rows(spark, base_dir, "reading_json").where(F.col("value").isNotNull())
-    d = js.decode_object(F.col("value"), READING_FIELDS + READING_TAIL, READING_NESTED)
-    out = rows.select("kafka_partition", "kafka_offset", d.alias("d"))
-    return out.select("kafka_partition", "kafka_offset", "d.valid", "d.sensor", "d.ts", "d.temp", "d.unit",
-                      "d.tags", "d.fw", "d.note")
+    d = js.decode_objects(rows.select("kafka_partition", "kafka_offset", "value"), "value",
+                          READING_FIELDS + READING_TAIL, READING_NESTED)
+    return d.select("kafka_partition", "kafka_offset", "valid", "sensor", "ts", "temp", "unit", "tags", "fw", "note")
 
 
 def json_encode_readings(spark: SparkSession, base_dir: str) -> DataFrame:
