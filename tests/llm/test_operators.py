@@ -59,6 +59,17 @@ def test_token_counts_are_the_librarys(docs, rows, empty):
     assert prefix_tokens.count_tokens(empty, path).count() == 0
 
 
+def test_unbroken_runs_of_any_length_are_counted():
+    path, rng = tokenizer("word_bpe_49k.json"), random.Random(5)
+    library, counter = Tokenizer.from_file(path), prefix_tokens.PrefixCounter(path)
+    size = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    letters, signs = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "".join(rng.choices("!?*#~😂é", k=100_000))
+    for text in (letters, signs, "a" * 100_000, "é" * 5000, "we're" * 2000, "e\u0301" * 700, "1a'll" * 900):
+        assert sum(counter.counts(text)) == size(text)
+        fits = counter.fitting_chars(text, 500)
+        assert size(text[:fits]) <= 500 and all(size(text[:fits + k]) > 500 for k in range(1, 40))
+
+
 def test_quality_measures_and_host_verdict(docs, rows, spark, empty):
     got = {r.doc_id: r for r in host_quality.judge_by_host(docs).collect()}
     for k, text, *_ in rows:

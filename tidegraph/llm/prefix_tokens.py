@@ -32,6 +32,8 @@ LIMIT = 2048
 # Words remembered before starting anew; about 150 MB with their tables.
 MOST_WORDS = 400_000
 NEVER = 1 << 60
+# Runs of more symbols get a table of their own: shared prefixes take room by the square of the length.
+LONG = 100
 ENDINGS = frozenset(".,;:!?")
 # Byte-level tokenizers write a byte as the Latin-1 character of its number, and those
 # that do not print as the characters from 256 on, in order.
@@ -69,6 +71,7 @@ class PrefixCounter:
         self.prefixes: dict[str, tuple[int, str]] = {}
         self.pieces: dict[str, int] = {}
         self.words: dict[str, int] = {}
+        self.long: tuple[str, list[int], list[str]] = "", [0], [""]
 
     def stay_apart(self, a: str, b: str) -> bool:
         """Whether token ``b`` can follow token ``a`` in an encoding."""
@@ -124,8 +127,30 @@ class PrefixCounter:
                     return start
         raise ValueError(f"no encoding of {word!r}")
 
+    def _long_start(self, piece: str, end: int, closing: str, lasts: list[str]) -> int:
+        """Where the last token of ``piece[:end] + closing`` starts, given the last tokens of shorter prefixes."""
+        for start in range(max(0, end - self.longest), end):
+            token = piece[start:end] + closing
+            if token in self.usable and (not start or self.stay_apart(lasts[start], token)):
+                return start
+        raise ValueError(f"no encoding of {piece[:end]!r}")
+
+    def _count_long(self, piece: str) -> int:
+        """Like :meth:`count_piece`, by a table that is filled in a loop and serves the prefixes of the run too."""
+        if not self.long[0].startswith(piece):
+            counts, lasts = [0], [""]
+            for end in range(1, len(piece) + 1):
+                start = self._long_start(piece, end, "", lasts)
+                counts.append(counts[start] + 1)
+                lasts.append(piece[start:end])
+            self.long = piece, counts, lasts
+        _, counts, lasts = self.long
+        return counts[self._long_start(piece, len(piece), self.end, lasts)] + 1
+
     def count_piece(self, piece: str) -> int:
         """Tokens of one run of letters or signs, written in the tokenizer's own symbols."""
+        if len(piece) > LONG:
+            return self._count_long(piece)
         found = self.pieces.get(piece)
         if found is None:
             start = self._last_start(piece, piece + self.end)
@@ -170,6 +195,35 @@ class PrefixCounter:
             self.learn({p for p in parts if p not in self.words} if len(self.words) <= MOST_WORDS else set(parts))
             return list(map(self.words.__getitem__, parts))
 
+    def _fitting_long(self, word: str, budget: int) -> int | None:
+        """Length of the longest prefix of ``word`` within the budget; None if its characters don't stand for themselves."""
+        plain = self.tokenizer.normalizer.normalize_str
+        alone = {c: plain(c) for c in set(word)}
+        whole = "".join(map(alone.__getitem__, word))
+        pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(whole)]
+        ends = np.cumsum([0, *(len(alone[c].encode()) for c in word)])
+        if self.mark in word or whole != plain(word) or sum(map(len, pieces)) != ends[-1]:
+            return None
+        best, begin, before = 0, 0, 0
+        for piece in pieces:
+            total = self.count_piece(piece)  # first, so that a long run's prefixes find its table
+            short_form = piece.isascii() and piece[0] == "'" and piece[1:].isalpha()  # 're is one piece, 'r are two
+            for i in range(int(np.searchsorted(ends, begin, "right")), int(np.searchsorted(ends, begin + len(piece), "right"))):
+                cut = int(ends[i]) - begin
+                if cut == len(piece):
+                    used = total
+                elif short_form and cut > 1:
+                    used = self.count_piece("'") + self.count_piece(piece[1:cut])
+                elif len(piece) > LONG:
+                    _, counts, lasts = self.long
+                    used = counts[self._long_start(piece, cut, self.end, lasts)] + 1
+                else:
+                    used = self.count_piece(piece[:cut])
+                if before + used <= budget:
+                    best = i
+            begin, before = begin + len(piece), before + total
+        return best
+
     def fitting_chars(self, text: str, budget: int, counts: list[int] | None = None) -> int:
         """Length of the longest prefix of at most ``budget`` tokens."""
         counts = self.counts(text) if counts is None else counts
@@ -178,8 +232,11 @@ class PrefixCounter:
         if k == len(parts):
             return len(text)
         before, start = int(used[k - 1]) if k else 0, sum(map(len, parts[:k])) + k
-        fits = [i for i in range(len(parts[k])) if before + self.count_word(parts[k][:i]) <= budget]
-        return start + fits[-1]
+        word = parts[k]
+        fits = self._fitting_long(word, budget - before) if len(word) > LONG else None
+        if fits is None:
+            fits = next(i for i in reversed(range(len(word))) if before + self.count_word(word[:i]) <= budget)
+        return start + fits
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
