@@ -171,6 +171,17 @@ def test_long_exchanges_and_side_branches_thread_to_their_first_message(spark):
     assert {(r.conversation, r.message_id, r.depth) for r in got.collect()} == {(0, k, 4 if k == 12 else k) for k in range(13)}
 
 
+def test_quotes_lead_to_the_latest_writer_and_signatures_count_less(spark):
+    # Made-up mail; 5 answers the second "Yes, thanks.", 6 a message whose signature others carry too.
+    sign = "Jo Example\nNorth Street\nRoom 5"
+    mail = [(1, "Yes, thanks."), (2, f"Monday at noon.\n{sign}"), (3, f"Something else.\n{sign}"), (4, "Yes, thanks."),
+            (5, "> Yes, thanks.\nGood."), (6, "> Monday at noon.\n> " + sign.replace("\n", "\n> ") + "\nFine."),
+            (7, "> Fine.\nYes, thanks."), (8, "> Never written.\nNever written.")]
+    got = quotations.conversations_by_quotes(
+        spark.createDataFrame([(*m, "a") for m in mail], "message_id long, text string, mailbox string"))
+    assert {r.message_id: r.reply_to for r in got.collect() if r.reply_to} == {5: 4, 6: 2, 7: 6}
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/1", "same"), (2, None, "same"), (3, "http://a/3", "ünique"), (4, "http://a/4", None)]
     folder = scratch_path(spark, "archives")

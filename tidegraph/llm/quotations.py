@@ -2,8 +2,9 @@
 
 A reply often quotes the message it answers, every line behind a ``>``, and what that
 one quoted behind two. Quoted passages (lines, as mail clients write paragraphs) are
-normalised, hashed and looked up among the passages that messages wrote themselves; the
-message that most of the least deeply quoted ones lead to is the one answered.
+normalised, hashed and looked up among the passages that messages wrote themselves, where
+each leads to its latest writer so far. Of the least deeply quoted ones those with the
+fewest writers tell which message is answered, so a signature doesn't outvote the rest.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.operators.ordering import range_width, running_aggregates, with_range
 from tidegraph.session import cut_lineage
 
 QUOTE_MARKS = r"^((?:[ \t]*>)*)"
@@ -35,14 +37,19 @@ def without_quotes(text: Column) -> Column:
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """``id, reply_to`` for ``messages`` (``scope, id, text``) that quote an earlier one of their scope."""
-    lines = messages.where("id is not null").select("scope", "id", F.explode(F.split("text", "\n")).alias("line")).select(
+    known = messages.where("id is not null and scope is not null")
+    lines = known.select("scope", "id", F.explode(F.split("text", "\n")).alias("line")).select(
         "scope", "id", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("passage")) \
-        .where("passage is not null")
-    # One row per passage, so a passage that everybody writes or quotes makes no pairs.
-    written = lines.where("level = 0").groupBy("scope", "passage").agg(F.min("id").alias("origin"))
-    quoted = lines.where("level > 0").distinct()
-    votes = quoted.join(written, ["scope", "passage"]).where("origin < id").groupBy("id", "level", "origin").count()
-    return votes.groupBy("id").agg(F.max_by("origin", F.struct(-F.col("level"), "count", "origin")).alias("reply_to"))
+        .where("passage is not null").distinct()
+    # One scan over writers and quotes in order of time, so a passage that everybody writes or quotes makes no pairs.
+    # What a message writes itself comes after its quotes, as it can't answer itself.
+    writer = F.when(F.col("level") == 0, F.col("id"))
+    seen = running_aggregates(with_range(lines, "id", range_width(known, "id")), ["scope", "passage"], ["id", F.desc("level")],
+                              [(writer, "origin", "max"), (writer, "writers", "count")], inclusive=False)
+    votes = seen.where("level > 0 and origin is not null").groupBy("id", "level", "origin").agg(
+        F.min("writers").alias("writers"), F.count("*").alias("passages"))
+    best = F.struct(-F.col("level"), -F.col("writers"), "passages", "origin")
+    return votes.groupBy("id").agg(F.max_by("origin", best).alias("reply_to"))
 
 
 def conversations_by_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
@@ -52,7 +59,7 @@ def conversations_by_quotes(messages: DataFrame, id_col: str = "message_id", tex
     Ids rise with time. ``conversation`` is the id of the message that began it,
     ``depth`` the number of answers in between, ``text`` what the message says itself.
     Passages are looked up within ``scope_col`` (a mailbox, list or forum); where
-    several messages wrote one, the earliest counts.
+    several messages wrote one, the latest before the quoting message counts.
 
     Null and empty texts quote nothing and are empty; a null scope is a scope of its own in
     which nothing is found; rows with a null id begin no conversation and get a null one.
