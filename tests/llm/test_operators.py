@@ -215,3 +215,22 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
     found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame([(9, item), (8, None), (7, "abc")], "item_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(1, 9, 0), (2, 9, 3)]
+
+
+def test_edited_items_are_found_wherever_they_lie(spark):
+    # Made-up items with up to a tenth of edits, at the start, at the end and as whole documents.
+    rng, items, docs, want = random.Random(6), [], [], set()
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    for k, size in enumerate(range(60, 240, 6)):
+        items.append((k, letters(size)))
+        for place in range(9):
+            text = list(items[k][1])
+            for _ in range(size // 10):  # mostly bytes left out, in one half of the item or the other
+                at = rng.randrange(len(text) // 2) + (place % 2) * (len(text) // 2)
+                text[at:at + 1] = rng.choice(["", "", letters(1), letters(1) + text[at]])
+            before, after = letters(50) * (place % 3 == 1), letters(50) * (place % 3 == 0)
+            want.add((len(docs), k))
+            docs.append((len(docs), before + "".join(text) + after))
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want

@@ -1,13 +1,10 @@
 """Finding benchmark items inside documents, exactly copied or slightly edited.
 
-1. Where to look. An item within d edits of a passage leaves all but d of its
-   8-byte pieces intact, each shifted by d bytes at most. Only where that many
-   pieces lie near one diagonal is there a window of the item's size to compare.
-2. CGK embedding. A random walk reads a string from left to right and moves on or
-   stays, depending on the step and the character; strings a few edits apart fall
-   into step again, so their walks agree in most places. Samples of a few places are
-   compared, and windows that agree with the item in none of many samples are left.
-3. What remains is compared with the item by exact edit distance.
+1. Where to look. An item is cut into more pieces than it may have edits, of 8 bytes
+   at most. A passage within d edits of it holds all but d of them unchanged, each
+   shifted by d bytes at most. Only where that many lie near one diagonal of one
+   document can the item be, so none is missed.
+2. What these places hold is compared with the item by exact edit distance.
 
 Case of ASCII letters and the amount of white space make no difference.
 """
@@ -60,40 +57,12 @@ def edits_inside(item: bytes, text: bytes) -> int:
     return best
 
 
-class Walks:
-    """Samples of random-walk embeddings, equal for equal strings and often equal for similar ones.
-
-    ``samples`` walks are taken and ``places`` steps of each are looked at. Strings
-    whose walks agree in a share a of all steps share a sample with probability
-    1 - (1 - a ** places) ** samples: 0.999 for a = 0.57 with the defaults.
-    """
-
-    def __init__(self, samples: int = 64, places: int = 4, seed: int = 7):
-        self.random = np.random.default_rng(seed)
-        self.looked = np.random.default_rng(seed + 1).random((samples, places))
-        self.moves = np.zeros((0, samples, 256), np.int32)
-
-    def sampled(self, windows: list[bytes]) -> np.ndarray:
-        """Bytes read at the looked-at steps: (window, sample, place)."""
-        samples, length = len(self.looked), np.array([len(w) for w in windows])
-        looked = (self.looked * 2 * length[:, None, None]).astype(np.int64)
-        steps, width = int(looked.max()) + 1, int(length.max()) + 1
-        while len(self.moves) < steps:
-            self.moves = np.concatenate([self.moves, self.random.integers(0, 2, (256, samples, 256), np.int32)])
-        text = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in windows), np.uint8)
-        at = np.repeat(np.arange(len(windows), dtype=np.int32) * width, samples).reshape(-1, samples)
-        end, read = at + length[:, None].astype(np.int32), np.empty((steps, len(windows), samples), np.uint8)
-        for step in range(steps):
-            read[step] = text[at]
-            at = np.minimum(at + self.moves[step, np.arange(samples), read[step]], end)
-        return read[looked, np.arange(len(windows))[:, None, None], np.arange(samples)[:, None]]
-
-
 class Items(NamedTuple):
-    """A block of benchmark items, prepared for the search."""
+    """Benchmark items that are cut into pieces of one size, prepared for the search."""
 
     ids: list[int]
     texts: list[bytes]
+    size: int             # bytes of a piece
     edits: np.ndarray     # allowed for each item
     needed: np.ndarray    # intact pieces that leaves at least
     pieces: np.ndarray    # distinct pieces in order, as numbers
@@ -103,79 +72,83 @@ class Items(NamedTuple):
     table: np.ndarray     # which piece hashes occur
 
 
-def slots(pieces: np.ndarray) -> np.ndarray:
-    return (pieces * MIX) >> np.uint64(64 - TABLE_BITS)
+def piece_size(length: int, edits: int) -> int:
+    """The largest size that cuts an item into more pieces than it may have edits."""
+    return max((size for size in range(1, PIECE + 1) if length // size > edits), default=1)
 
 
-def prepare(ids: list[int], items: list[bytes], max_edit_share: float) -> Items:
-    length = np.array([len(t) for t in items])
-    edits = np.floor(length * max_edit_share).astype(np.int64)
-    uses = [(int.from_bytes(t[o:o + PIECE], "little"), k, o) for k, t in enumerate(items)
-            for o in range(0, len(t) - PIECE + 1, PIECE)]
-    value, item, offset = (np.array(x, d) for x, d in zip(zip(*sorted(uses)), (np.uint64, np.int64, np.int64)))
-    pieces, first = np.unique(value, return_index=True)
-    table = np.zeros(1 << TABLE_BITS, bool)
-    table[slots(pieces)] = True
-    return Items(ids, items, edits, np.maximum(1, length // PIECE - edits), pieces, np.append(first, len(value)), item,
-                 offset, table)
+def slots(pieces: np.ndarray) -> np.ndarray:
+    return (pieces * MIX) >> np.uint64(64 - TABLE_BITS)
 
 
-def likely_windows(buffer: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
-    """Item, likeliest start and the range of starts wherever enough intact pieces lie together."""
+def prepare(ids: list[int], items: list[bytes], max_edit_share: float) -> list[Items]:
+    """The items by the size of their pieces."""
+    allowed = [int(len(t) * max_edit_share) for t in items]
+    sizes, blocks = [piece_size(len(t), e) for t, e in zip(items, allowed)], []
+    for size in sorted(set(sizes)):
+        own = [k for k, s in enumerate(sizes) if s == size]
+        held, edits = [items[k] for k in own], np.array([allowed[k] for k in own])
+        uses = [(int.from_bytes(t[o:o + size], "little"), k, o) for k, t in enumerate(held)
+                for o in range(0, len(t) - size + 1, size)]
+        value, item, offset = (np.array(x, d) for x, d in zip(zip(*sorted(uses)), (np.uint64, np.int64, np.int64)))
+        pieces, first = np.unique(value, return_index=True)
+        table = np.zeros(1 << TABLE_BITS, bool)
+        table[slots(pieces)] = True
+        needed = np.maximum(1, np.array([len(t) // size for t in held]) - edits)
+        blocks.append(Items([ids[k] for k in own], held, size, edits, needed, pieces, np.append(first, len(value)), item,
+                            offset, table))
+    return blocks
+
+
+def pieces_at(buffer: np.ndarray) -> np.ndarray:
+    """The 8 bytes from each position on, as a number."""
     padded = np.concatenate([buffer, np.zeros(PIECE + -len(buffer) % PIECE, np.uint8)])
     pieces = np.empty(len(padded) - PIECE, np.uint64)
     for shift in range(PIECE):
         pieces[shift::PIECE] = padded[shift:len(padded) - PIECE + shift].view("<u8")
+    return pieces
+
+
+def likely_places(pieces: np.ndarray, begins: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Item, document and the range of starts wherever enough intact pieces lie together in one document.
+
+    ``begins`` has the documents' starts. Starts of items may lie before them, if bytes were left out.
+    """
+    if items.size < PIECE:
+        pieces = pieces & np.uint64((1 << 8 * items.size) - 1)
     at = np.flatnonzero(items.table[slots(pieces)])
     k = np.minimum(np.searchsorted(items.pieces, pieces[at]), len(items.pieces) - 1)
     hit = items.pieces[k] == pieces[at]
     at, k = at[hit], k[hit]
     uses = items.first[k + 1] - items.first[k]
     use = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses) + np.repeat(items.first[k], uses)
-    item, diagonal = items.item[use], np.repeat(at, uses) - items.offset[use]
-    span = 1 << 40
+    # Documents are moved apart, so that pieces of two never lie near one diagonal.
+    longest = max(map(len, items.texts))
+    moved = np.arange(len(begins)) * (longest + 2 * int(items.edits.max()) + 1)
+    item, diagonal = items.item[use], np.repeat(at + moved[np.searchsorted(begins, at, "right") - 1], uses) - items.offset[use]
+    span = 1 << 43
     line = np.sort(item * span + diagonal + (span >> 1))
     item = line // span
     near = np.searchsorted(line, line + 2 * items.edits[item], "right") - np.arange(len(line))
     enough = near >= items.needed[item]
-    line, item, near = line[enough], item[enough], near[enough]
+    line, item = line[enough], item[enough]
     new = np.flatnonzero(np.diff(line, prepend=-span) > 2 * items.edits[item])
-    for i, j in zip(new.tolist(), [*new[1:].tolist(), len(line)]):
-        starts, counts = np.unique(line[i:j] % span - (span >> 1), return_counts=True)
-        yield int(item[i]), int(starts[counts.argmax()]), int(starts[0]), int(starts[-1])
-
-
-class Window(NamedTuple):
-    """A part of a document that an item may be in."""
-
-    doc: int
-    item: int
-    text: bytes    # as long as the item
-    around: bytes  # with what edits may add or shift
+    first, last = (line[k] % span - (span >> 1) for k in (new, np.append(new[1:], len(line))[:len(new)] - 1))
+    doc = np.searchsorted(begins + moved - longest, first, "right") - 1
+    yield from zip(item[new].tolist(), doc.tolist(), (first - moved[doc]).tolist(), (last - moved[doc]).tolist())
 
 
-def windows_of(docs: list[int], parts: list[bytes], items: Items) -> Iterator[Window]:
-    """Where the items may be in some documents' normalised texts."""
+def held_items(docs: list[int], parts: list[bytes], blocks: list[Items]) -> Iterator[tuple[int, int, int]]:
+    """Document, item and edits of the items in some documents' normalised texts."""
     buffer, ends = b"\n".join(parts), np.cumsum([len(p) + 1 for p in parts])
-    for item, start, first, last in likely_windows(np.frombuffer(buffer, np.uint8), items):
-        length, edits = len(items.texts[item]), int(items.edits[item])
-        doc = int(np.searchsorted(ends, max(start, 0), "right"))
-        lower, upper = int(ends[doc]) - 1 - len(parts[doc]), int(ends[doc]) - 1
-        yield Window(docs[doc], item, buffer[max(start, lower):min(start + length, upper)],
-                     buffer[max(first - edits, lower):min(last + length + 2 * edits, upper)])
-
-
-def confirmed(windows: list[Window], items: Items, walks: Walks, together: int = 256) -> Iterator[tuple[int, int, int]]:
-    """Document, item and edits of the windows that are alike by their walks and hold the item."""
-    for k in range(0, len(windows), together):
-        part = windows[k:k + together]
-        own = {i: j for j, i in enumerate(dict.fromkeys(w.item for w in part))}
-        items_read = walks.sampled([items.texts[i] for i in own])[[own[w.item] for w in part]]
-        alike = (walks.sampled([w.text or b"\0" for w in part]) == items_read).all(axis=2).any(axis=1)
-        for window in (part[i] for i in np.flatnonzero(alike)):
-            edits = edits_inside(items.texts[window.item], window.around)
-            if edits <= items.edits[window.item]:
-                yield window.doc, items.ids[window.item], edits
+    begins, pieces = ends - [len(p) + 1 for p in parts], pieces_at(np.frombuffer(buffer, np.uint8))
+    for items in blocks:
+        for item, doc, first, last in likely_places(pieces, begins, items):
+            text, most = items.texts[item], int(items.edits[item])
+            lower, upper = int(begins[doc]), int(ends[doc]) - 1
+            edits = edits_inside(text, buffer[max(first - most, lower):min(last + len(text) + 2 * most, upper)])
+            if edits <= most:
+                yield docs[doc], items.ids[item], edits
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -192,20 +165,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .where("id is not null and text is not null")
 
     def search_block(ids: list[int], items: list[bytes]) -> DataFrame:
-        known, walks = prepare(ids, items, max_edit_share), Walks()
+        known = prepare(ids, items, max_edit_share)
 
         def run(batch: pa.RecordBatch) -> dict:
-            windows, docs, parts, size = [], [], [], 0
+            found, docs, parts, size = [], [], [], 0
             for doc, text in zip(batch.column("id").to_pylist(), texts(batch, "text")):
                 docs.append(doc)
                 parts.append(normalise(text))
                 size += len(parts[-1])
                 if size > CHUNK_BYTES:
-                    windows += windows_of(docs, parts, known)
+                    found += held_items(docs, parts, known)
                     docs, parts, size = [], [], 0
             if docs:
-                windows += windows_of(docs, parts, known)
-            found = [*confirmed(windows, known, walks)]
+                found += held_items(docs, parts, known)
             return dict(zip(("id", "item", "edits"), zip(*found) if found else ([], [], [])))
 
         return map_batches(rows, run, "id long, item long, edits long")
