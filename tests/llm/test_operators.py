@@ -218,10 +218,10 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
 
 
 def test_edited_items_are_found_wherever_they_lie(spark):
-    # Made-up items with up to a tenth of edits, at the start, at the end and as whole documents.
+    # Made-up items of many lengths with up to a tenth of edits, at the start, at the end and as whole documents.
     rng, items, docs, want = random.Random(6), [], [], set()
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
-    for k, size in enumerate(range(60, 240, 6)):
+    for k, size in enumerate([*range(10, 40), *range(60, 240, 6)]):
         items.append((k, letters(size)))
         for place in range(9):
             text = list(items[k][1])
