@@ -156,6 +156,20 @@ def test_repeats_go_byte_for_byte(docs, rows, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_lines_between_ever_different_neighbours_go(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED_BYTES", 2000)
+    rng, line = random.Random(8), "This line stands at the foot of very many pages, whatever they say."
+    texts = [made_up_text(rng, 9) + str(k) + line + rng.choice("abc") + str(k) for k in range(300)]
+    first = {}
+    for k, t in enumerate(texts):
+        for i in range(len(t) - 49):
+            first.setdefault(t[i:i + 50], k)
+    gone = [{j for i in range(len(t) - 49) if first[t[i:i + 50]] < k for j in range(i, i + 50)} for k, t in enumerate(texts)]
+    want = {k: (sum(j - 1 not in g for j in g), "".join(c for j, c in enumerate(t) if j not in g)) for k, (t, g) in enumerate(zip(texts, gone))}
+    got = repeated_text.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: (r.n_spans, r.kept.decode()) for r in got.collect()} == want
+
+
 def test_quotations_thread_messages(spark):
     mail = [(1, "First words.\nAnd more.", "a"), (2, "An answer.\n> first  WORDS.\n> And more.", "a"),
             (3, "> An answer.\n> > First words.\nThe last.", "a"), (4, "> First words.\nElsewhere.", "b"), (5, None, "a")]

@@ -14,11 +14,14 @@ corpus instead of the whole:
    from single characters, every interval of equal beginnings is extended backwards
    by the character in front of it, one length after the other, up to the minimum
    length. What still shares an interval then is equal.
+4. A line between ever different neighbours in very many documents gives one key more text
+   than a task can sort. Such windows meet by a hash of all their bytes instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +40,8 @@ BLOCK_BYTES = 8 << 20
 # Corpus text per bucket of keys and per shard of documents, and text that is sorted at a time.
 BUCKET_BYTES = 16 << 20
 SORT_BYTES = 1 << 20
+# Text of one key from which on its windows are compared one by one, by their hashes. Sorting takes about 50 times as much memory.
+CROWDED_BYTES = 4 << 20
 # What is kept of a run's hashes. Keys may clash without harm: the text decides then.
 KEY_BYTES, WHOLE_BYTES = 5, 7
 END = b"\xff"  # never part of UTF-8
@@ -205,8 +210,11 @@ def numbers(blobs: list[bytes], kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), kind)
 
 
-def compare_runs(shards: int):
-    """Spans of the runs whose key occurs under more than one id: copies of a run go, different runs stay open."""
+def compare_runs(shards: int, length: int, crowded_bytes: int):
+    """Spans of the runs whose key occurs under more than one id: copies of a run go, different runs stay open.
+
+    Open runs of keys with more than ``crowded_bytes`` of text are in shards below 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for b in whole_buckets(batches):
@@ -229,11 +237,13 @@ def compare_runs(shards: int):
             copy = ids > np.repeat(ids[new], size)
             kinds = np.bincount(np.cumsum(new_key[new]) - 1)      # different runs of each key
             open = ~copy & (kinds[np.cumsum(new_key) - 1] > 1)
-            told = np.flatnonzero(copy | open)
-            row = order[told]
-            yield pack_spans(shards, ids[told], np.repeat(numbers(b["version"]), count)[row],
-                             np.concatenate([unpack(c) for c in b["first"]])[row],
-                             np.concatenate([unpack(c) for c in b["windows"]])[row], open[told])
+            version, first = np.repeat(numbers(b["version"]), count)[order], np.concatenate([unpack(c) for c in b["first"]])[order]
+            windows, number = np.concatenate([unpack(c) for c in b["windows"]])[order], np.cumsum(new_key) - 1
+            crowded = open & (np.bincount(number, open * (windows + length - 1))[number] > crowded_bytes)
+            for chosen in ((copy | open) & ~crowded, crowded):
+                told = np.flatnonzero(chosen)
+                rows = pack_spans(shards, ids[told], version[told], first[told], windows[told], open[told])
+                yield rows | {"shard": [-1 - k for k in rows["shard"]]} if chosen is crowded else rows
 
     return run
 
@@ -338,14 +348,33 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         return dict(zip(names, zip(*[(b, key[r].tobytes(), id[r].tobytes(), version[r].tobytes(), first[r].tobytes(),
                                       pack(size[r]), b"".join([cut[i] for i in r.tolist()])) for b, r in split(key, shards)])))
 
+    def each_window(batch: pa.RecordBatch) -> dict:
+        found = []
+        for text, id, version, first, windows in zip(texts(batch, "text"), *(batch.column(c).to_pylist() for c in (
+                "id", "version", "first", "windows"))):
+            found += [(blake2b(text[k:k + min_bytes], digest_size=16).digest(), id, version, k)
+                      for i, n in zip(unpack(first).tolist(), unpack(windows).tolist()) for k in range(i, i + n)]
+        return dict(zip(("window", "id", "version", "first"), zip(*found) if found else [()] * 4))
+
+    def single_windows(batch: pa.RecordBatch) -> dict:
+        id, version, first = (batch.column(c).to_numpy() for c in ("id", "version", "first"))
+        return pack_spans(shards, id, version, first, np.ones(len(id)), np.zeros(len(id)))
+
     keyed = map_stream(docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= min_bytes)), runs,
                        "bucket long, id binary, version binary, runs binary, key binary, whole binary, first binary, "
                        "windows binary")
-    spans = write_scratch(map_stream(keyed.repartition("bucket").sortWithinPartitions("bucket"), compare_runs(shards), SPANS),
+    spans = write_scratch(map_stream(keyed.repartition("bucket").sortWithinPartitions("bucket"), compare_runs(shards, min_bytes, CROWDED_BYTES), SPANS),
                           "repeated-spans")
+    crowded, spans = spans.where("shard < 0"), spans.where("shard >= 0")
     opened = map_batches(docs.join(by_text(spans, True), ["id", "version"]), open_text,
                          "bucket long, key binary, id binary, version binary, first binary, size binary, text binary")
     compared = map_stream(opened.repartition("bucket").sortWithinPartitions("bucket"), compare_text(shards, min_bytes), SPANS)
+    if not crowded.isEmpty():
+        windows = write_scratch(map_batches(docs.join(by_text(crowded, True), ["id", "version"]), each_window,
+                                            "window binary, id long, version long, first long"), "crowded-windows")
+        least = windows.groupBy("window").agg(F.min("id").alias("least"))
+        later = windows.join(least, "window").where("id > least").select("id", "version", "first")
+        compared = compared.union(map_batches(later, single_windows, SPANS))
     return by_text(spans.union(compared), False)
 
 
