@@ -40,8 +40,8 @@ SLOTS, SLICES = 1 << 18, 64
 MOST_MATCHES, COMPARISON = 16, 32
 # Shingles that more documents meet at than this are split over several tasks.
 TASK_ROWS = 4096
-# At first a document is compared with this many others of each crowd.
-HUBS = 8
+# In a crowd of more documents than this, each one is first compared with a few others, in several deals.
+CROWD, HUBS, DEALS = 256, 16, 3
 # Bits of the filter that finds the documents to compare. With far more documents it only saves less.
 FILTER_BITS = 1 << 26
 
@@ -157,17 +157,19 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, shingle_words: int, per
                                   "token long, node long, place int, size int, matches int"))
 
 
-def meeting_places(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """``shared`` with each node's ``component`` and the number of ``parts`` its token is cut into.
+def meeting_places(shared: DataFrame, labels: DataFrame | None, deal: int = 0) -> DataFrame:
+    """``shared`` with each node's ``component``, its ``turn`` and how its token is cut into ``parts``.
 
-    Tokens whose nodes are all connected are left out. ``labels`` is ``node, component``.
+    Tokens whose nodes are all connected by ``labels`` (``node, component``) are left
+    out. Each ``deal`` puts the nodes into another order and other parts.
     """
     named = shared.withColumn("component", F.col("node"))
     if labels is not None:
         named = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     tokens = named.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("one"), F.max("component").alias("other"))
-    return named.join(tokens.where("one != other").select("token", F.ceil(F.col("rows") / TASK_ROWS).cast("int").alias("parts")), "token") \
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    mixed = tokens.where("one != other").select("token", "rows", F.ceil(F.col("rows") / TASK_ROWS).cast("int").alias("parts"))
+    turn = F.xxhash64("node", F.lit(deal))
+    return named.join(mixed, "token").withColumn("turn", turn).withColumn("part", F.pmod(turn, F.col("parts")).cast("int"))
 
 
 def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> DataFrame:
@@ -179,7 +181,7 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
         cells = places.withColumn("with", F.col("part"))
     else:
         cells = places.withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
-    cells = cells.select(F.xxhash64("token", F.least("part", "with"), F.greatest("part", "with")).alias("cell"), "node", "place", "size",
+    cells = cells.select(F.xxhash64("token", F.least("part", "with"), F.greatest("part", "with")).alias("cell"), "turn", "node", "place", "size",
                          "matches", "component", "part", (F.col("part") == F.col("with")).alias("home"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -205,20 +207,22 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
                 i, j = first, first + gap
                 # Nodes of one part meet in the cell of that part alone.
                 fit = (component[i] != component[j]) & ((part[i] != part[j]) | (home[i] > 0))
-                fit &= np.maximum(level[i], level[j]) <= np.minimum(matches[i], matches[j])
-                fit &= 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
                 i, j = i[fit], j[fit]
+                both, least = size[i] + size[j], np.minimum(matches[i], matches[j])
+                # Sets of these sizes that are similar have this many tokens in common, and so many of them this early.
+                common = -(-percent * both // (100 + percent))
+                fit = (np.maximum(level[i], level[j]) <= least) & (common <= np.minimum(size[i], size[j]))
+                fit &= np.maximum(place[i] - size[i], place[j] - size[j]) < least - common
+                i, j, both, least = i[fit], j[fit], both[fit], least[fit]
                 if len(i):
-                    yield {"a": node[i], "b": node[j], "left_a": size[i] - place[i] - 1, "left_b": size[j] - place[j] - 1,
-                           "sizes": size[i] + size[j], "matches": np.minimum(matches[i], matches[j])}
+                    yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "sizes": both, "matches": least,
+                           "left": np.minimum(size[i] - place[i], size[j] - place[j]) - 1}
 
-    pairs = map_stream(cells.repartition("cell").sortWithinPartitions("cell", "node"), pair,
-                       "a long, b long, left_a int, left_b int, sizes long, matches int")
+    pairs = map_stream(cells.repartition("cell").sortWithinPartitions("cell", "turn"), pair, "a long, b long, sizes long, matches int, left int")
     # Behind the last shared token at most the rest of the smaller set can be shared too.
-    most = F.col("met") + F.least("left_a", "left_b")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("left_a").alias("left_a"), F.min("left_b").alias("left_b"),
-                                       F.first("sizes").alias("sizes"), F.first("matches").alias("matches")).where(
-        (F.col("met") >= F.col("matches")) & (most * (100 + percent) >= F.col("sizes") * percent)).select("a", "b")
+    met, left = F.count(F.lit(1)), F.min("left")
+    return pairs.groupBy("a", "b", "sizes", "matches").agg(met.alias("met"), left.alias("left")).where(
+        (F.col("met") >= F.col("matches")) & ((F.col("met") + F.col("left")) * (100 + percent) >= F.col("sizes") * percent)).select("a", "b")
 
 
 def overlapping(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -228,32 +232,30 @@ def overlapping(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, shingle_wo
     blocks = wanted.where("id is not null").groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()  # of fixed size, whatever the corpus
     filled = {r["block"] - 1: bytes(r["bits"]) for r in blocks}
-    block_bits = 8 * max([len(b) for b in filled.values()], default=1)
-
-    def run(batch: pa.RecordBatch) -> dict:
-        found = {}
-        for key, text in zip(batch.column("id").to_pylist(), texts(batch, "text")):
-            if key is not None:
-                block, at = divmod(key % FILTER_BITS, block_bits)
-                if block not in filled or not filled[block][at >> 3] >> (at & 7) & 1:
-                    continue
-            tokens = shingle_set(text, shingle_words)
-            found[set_key(tokens)] = tokens.tobytes()
-        return {"node": list(found), "tokens": list(found.values())}
+    block_bits = 8 * max(map(len, filled.values()), default=1)
+
+    def listed(key: int | None) -> bool:
+        if key is None:
+            return True
+        block, at = divmod(key % FILTER_BITS, block_bits)
+        return block in filled and filled[block][at >> 3] >> (at & 7) & 1 == 1
+
+    def find(batch: pa.RecordBatch) -> dict:
+        near = batch.filter(pa.array(map(listed, batch.column("id").to_pylist()), pa.bool_()))
+        found = {set_key(shingle_set(t, shingle_words)): t for t in texts(near, "text")}
+        return {"node": list(found), "text": list(found.values())}
 
     def compare(batch: pa.RecordBatch) -> dict:
         kept = []
-        for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-            both = np.sort(np.frombuffer(one + other, np.uint64))
+        for pair in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
+            both = np.sort(np.concatenate([shingle_set(t, shingle_words) for t in pair]))
             common = np.count_nonzero(both[1:] == both[:-1])
             kept.append(100 * common >= percent * (len(both) - common))
-        kept = np.array(kept, bool)
-        return {c: batch.column(c).to_numpy()[kept] for c in ("a", "b")}
+        return {c: batch.column(c).to_numpy()[np.array(kept, bool)] for c in ("a", "b")}
 
-    sets = map_batches(docs, run, "node long, tokens binary").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
-    sets = cut_lineage(sets)
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("one")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("tokens").alias("other")), "b")
+    found = map_batches(docs, find, "node long, text binary").groupBy("node").agg(F.first("text").alias("text"))
+    both = pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("one")), "a").join(
+        found.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
     return cut_lineage(map_batches(both, compare, "a long, b long"))
 
 
@@ -272,25 +274,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chosen = described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"))
     shared = shared_prefixes(rows, counts, shingle_words, percent)
 
-    def compared(places: DataFrame, tried: DataFrame | None, hubs: int | None) -> tuple[DataFrame, DataFrame]:
-        pairs = candidates(places, percent, hubs)
-        pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        return pairs, overlapping(pairs, rows, chosen, shingle_words, percent)
-
-    places = meeting_places(shared, None)
-    tried, links = compared(places, None, HUBS)
-    while True:
-        labels = connected_components(links, "a", "b")
-        places = cut_lineage(meeting_places(shared, labels))
-        if places.where("parts > 1").isEmpty():
-            break
-        # One node speaks for its component at each token, so crowds shrink from round to round.
-        speakers = places.groupBy("token", "component").agg(F.min_by(F.struct("node", "place", "size", "matches"), F.xxhash64("node")).alias("n"))
-        pairs, found = compared(meeting_places(speakers.select("token", "n.*"), labels), tried, HUBS)
-        if found.isEmpty():
-            break
+    tried = links = rows.sparkSession.createDataFrame([], "a long, b long")
+    labels, hubs = None, HUBS
+    for deal in count():
+        places = meeting_places(shared, labels, deal)
+        pairs = cut_lineage(candidates(places, percent, hubs).join(tried, ["a", "b"], "left_anti"))
+        found = overlapping(pairs, rows, chosen, shingle_words, percent)
         tried, links = tried.union(pairs), links.union(found)
-    links = links.union(compared(places, tried, None)[1])
+        if hubs is None:
+            break
+        labels = connected_components(links, "a", "b")
+        # Once no crowd is left that more hubs would connect, all others meet.
+        if deal + 1 == DEALS or found.isEmpty() or meeting_places(shared, labels).where(F.col("rows") > CROWD).isEmpty():
+            hubs = None
     whole = connected_components(links, "a", "b")
     named = chosen.join(whole, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
