@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain, count
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from tidegraph.sources.tables import read_table
 # Counters for how common shingles are, sent in slices.
 SLOTS, SLICES = 1 << 18, 64
 # The longest prefixes ask for this many matches. Comparing two sets costs as much as this many meetings.
-MOST_MATCHES, COMPARISON = 16, 32
+MOST_MATCHES, COMPARISON = 8, 8
 # Shingles that more documents meet at than this are split over several tasks.
 TASK_ROWS = 4096
 # In a crowd of more documents than this, each one is first compared with a few others, in several deals.
@@ -85,13 +86,13 @@ def describe(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray
             yield {"id": batch.column("id"), "node": [set_key(s) for s in sets], "size": [len(s) for s in sets],
                    "slice": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary())}
         for k, part in enumerate(np.split(np.minimum(counts, 2 ** 31 - 1).astype("<i4"), SLICES)):
-            yield {"id": [None], "node": [None], "size": [None], "slice": [k], "counts": [part.tobytes()]}
+            yield {"id": [None], "node": [None], "size": [None], "slice": [k], "counts": [compress(part.tobytes(), 1)]}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, part in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                sums[k] = sums.get(k, 0) + np.frombuffer(part, "<i4").astype(np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(decompress(part), "<i4").astype(np.int64)
         yield {"slice": list(sums), "counts": [s.tobytes() for s in sums.values()]}
 
     found = cut_lineage(map_stream(docs, run, "id long, node long, size long, slice int, counts binary"))
@@ -213,10 +214,13 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
                 common = -(-percent * both // (100 + percent))
                 fit = (np.maximum(level[i], level[j]) <= least) & (common <= np.minimum(size[i], size[j]))
                 fit &= np.maximum(place[i] - size[i], place[j] - size[j]) < least - common
-                i, j, both, least = i[fit], j[fit], both[fit], least[fit]
+                # Before this token no more can be shared than the smaller place tells, behind it no more than is left.
+                left = np.minimum(size[i] - place[i], size[j] - place[j]) - 1
+                fit &= np.minimum(place[i], place[j]) + 1 + left >= common
+                i, j = i[fit], j[fit]
                 if len(i):
-                    yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "sizes": both, "matches": least,
-                           "left": np.minimum(size[i] - place[i], size[j] - place[j]) - 1}
+                    yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "sizes": both[fit], "matches": least[fit],
+                           "left": left[fit]}
 
     pairs = map_stream(cells.repartition("cell").sortWithinPartitions("cell", "turn"), pair, "a long, b long, sizes long, matches int, left int")
     # Behind the last shared token at most the rest of the smaller set can be shared too.
