@@ -398,11 +398,12 @@ def cut_out(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, int
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``id_col, n_bytes, n_removed, n_spans, kept`` of each row.
+    """``id_col, n_bytes, n_removed, n_spans, kept, text_hash`` of each row.
 
     Every byte goes that lies in a string of ``min_bytes`` bytes which a document
     with a smaller id holds too, judged on the input. ``kept`` has the remaining
-    bytes; they may begin or end inside a character.
+    bytes; they may begin or end inside a character. ``text_hash`` is the XXH64 of the
+    text as it was (null: empty), which tells rows with equal ids apart.
 
     Null texts count as empty. Rows with a null id are kept whole and take nothing from
     others; so do repeated rows, whose ids are equal. An empty table gives an
@@ -418,10 +419,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             kept.append(cut_out(text, begin.tolist(), (begin + count + min_bytes - 1).tolist()))
         return {"id": batch.column("id"), "n_bytes": [len(t) for t in raw],
                 "n_removed": [len(t) - len(k) for t, (k, _) in zip(raw, kept)], "n_spans": [n for _, n in kept],
-                "kept": [k for k, _ in kept]}
+                "kept": [k for k, _ in kept], "text_hash": batch.column("version")}
 
     return map_batches(rows.join(repeated_spans(rows, min_bytes), ["id", "version"], "left"), cut,
-                       "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+                       "id long, n_bytes long, n_removed long, n_spans long, kept binary, text_hash long").withColumnRenamed("id", id_col)
 
 
 def corpus_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -145,7 +145,12 @@ def agreement(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np
 
 def train_scorer(rows: Sequence[np.ndarray], target: np.ndarray, passes: int = 12,
                  rate: float = 0.5) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic scorer; features that only chance ties to the target keep the weight zero."""
+    """Weights and bias of a logistic scorer; features that only chance ties to the target keep the weight zero.
+
+    Without rows to learn from it rejects nothing.
+    """
+    if not len(rows):
+        return np.zeros(SLOTS), -50.0
     telling = tied(rows, target)[1]
     rows = [r[telling[r]] for r in rows]
     sizes = np.array([len(r) for r in rows], int)
