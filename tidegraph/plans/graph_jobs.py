@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ..graph import Graph
 from ..graph import algorithms as alg
 from ..graph import iterate as it
+from ..graph import ownership as own
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -464,3 +466,45 @@ def stake_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     m = members.groupBy("label").agg(F.min("id").alias("cycle_id"), F.count(F.lit(1)).alias("members"))
     e = inside.groupBy("label").agg(F.count(F.lit(1)).alias("stakes"), F.sum("value").alias("total_share"))
     return m.join(e, "label").select("cycle_id", "members", "stakes", "total_share")
+
+
+def held_stakes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``src, dst, value``: the stake that each company holds in another by its latest filing.
+
+    Of several filings on the same day the largest share counts. Shares of 0 or less
+    end a stake; filings without a finite share say nothing.
+    """
+    finite = F.col("share_pct").isNotNull() & ~F.isnan("share_pct") & (F.abs("share_pct") != float("inf"))
+    filings = read_table(spark, base_dir, "holdings").where(finite & (F.col("investor_id") != F.col("investee_id")))
+    latest = filings.groupBy(F.col("investor_id").alias("src"), F.col("investee_id").alias("dst")).agg(
+        F.max(F.struct("filed", "share_pct")).alias("last")).select("src", "dst", F.col("last.share_pct").alias("value"))
+    ids = read_table(spark, base_dir, "companies").select(F.col("company_id").alias("id"))
+    return (latest.where("value > 0").join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select("src", "dst", "value"))
+
+
+def company_control(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who controls whom: with the companies it controls, a company holds more than half of another."""
+    found = own.control(cut_lineage(held_stakes(spark, base_dir)))
+    return found.select(F.col("controller").alias("controller_id"), F.col("id").alias("company_id"), F.col("total").alias("pct"),
+                        F.col("holders").alias("holder_ids"))
+
+
+def effective_ownership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The part of each company that every ultimate owner really owns, through all chains of stakes.
+
+    Stakes on ownership cycles are left out.
+    """
+    g = ownership_graph(spark, base_dir)
+    stakes = cut_lineage(alg.edges_outside_cycles(cut_lineage(held_stakes(spark, base_dir))))
+    found = own.effective_shares(alg.roots(g.vertices, g.edges), stakes)
+    return found.select(F.col("owner").alias("owner_id"), F.col("id").alias("company_id"), F.col("effective").alias("effective_pct"),
+                        F.col("direct").alias("direct_pct"))
+
+
+def company_influence_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every company's share of all influence, which companies pass up to their investors."""
+    companies = read_table(spark, base_dir, "companies").select(F.col("company_id").alias("id"))
+    found = own.influence(companies, held_stakes(spark, base_dir))
+    log.info("influence: %d rounds, ranks within %g of their value, tolerance reached: %s", found.rounds, found.error, found.reached)
+    return found.ranks.select(F.col("id").alias("company_id"), "rank")
