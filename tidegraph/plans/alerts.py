@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import parse_epoch_ms
 from ..operators import alerts as al
+from ..operators import spans
 from ..operators import windows as win
 from ..sources.tables import read_table
 from .windows import word_feed_tokens
@@ -109,3 +110,42 @@ WITH r AS (SELECT user_id, event_ms, row_number() OVER w AS c, lead(event_ms) OV
            WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, order_id))
 SELECT user_id, event_ms + 60000, c FROM r WHERE nxt IS NULL OR nxt > event_ms + 60000
 """
+
+
+def sensor_alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every episode in which a sensor stayed above its alarm level: where, from when to when, and how hot it got.
+
+    Readings without a real temperature or from an unset clock are left out, and so
+    are sensors without an alarm level.
+    """
+    sites = read_table(spark, base_dir, "sensor_sites").where("alarm_c is not null and not isnan(alarm_c)").select("sensor_id", "site", "alarm_c")
+    readings = read_table(spark, base_dir, "sensor_readings").where(
+        "temperature is not null and not isnan(temperature) and temperature != -999.0 and reading_ms > 0")
+    known = readings.join(sites.drop("site"), "sensor_id")
+    found = spans.episodes(known, "sensor_id", "reading_ms", "seq", F.col("temperature") > F.col("alarm_c"), "temperature")
+    return found.join(sites.drop("alarm_c"), "sensor_id").select(
+        F.col("start").alias("start_seq"), "sensor_id", "site", "start_ms", "end_ms", F.col("rows").alias("readings"), F.col("peak").alias("peak_t"))
+
+
+SENSOR_ALARM_EPISODES_SQL = """
+WITH r AS (SELECT DISTINCT s.seq, s.sensor_id, s.reading_ms AS ms, s.temperature AS t, p.site, s.temperature > p.alarm_c AS hot
+           FROM sensor_readings s JOIN sensor_sites p USING (sensor_id)
+           WHERE t IS NOT NULL AND NOT isnan(t) AND t <> -999 AND reading_ms > 0 AND alarm_c IS NOT NULL AND NOT isnan(alarm_c)),
+n AS (SELECT *, lead(ms) OVER w AS next_ms, row_number() OVER w - row_number() OVER (PARTITION BY sensor_id, hot ORDER BY ms, seq) AS run
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ms, seq))
+SELECT arg_min(seq, (ms, seq)), sensor_id, any_value(site), min(ms), nullif(arg_max(coalesce(next_ms, -1), (ms, seq)), -1), count(*), max(t)
+FROM n WHERE hot GROUP BY sensor_id, run
+"""
+
+
+def sensor_silence_report(spark: SparkSession, base_dir: str, minutes: float = 1) -> DataFrame:
+    """Each sensor's silences: the gaps of more than ``minutes`` between its readings. An unset clock's readings are left out."""
+    readings = read_table(spark, base_dir, "sensor_readings").where("reading_ms > 0")
+    return spans.gaps(readings, "sensor_id", "reading_ms", int(minutes * 60_000)).withColumn("gap_ms", F.col("to_ms") - F.col("from_ms"))
+
+
+SENSOR_SILENCE_REPORT_SQL = """
+SELECT sensor_id, ms, next_ms, next_ms - ms FROM (
+    SELECT sensor_id, reading_ms AS ms, lead(reading_ms) OVER (PARTITION BY sensor_id ORDER BY reading_ms) AS next_ms
+    FROM sensor_readings WHERE reading_ms > 0) WHERE next_ms - ms > 60000
+"""
