@@ -11,9 +11,7 @@ from ..functions.time import parse_epoch_ms
 from ..operators import relational as rel
 from ..operators import windows as win
 from ..session import scratch_path
-from ..sources import streams
 from ..sources.tables import read_table
-from ..streaming.runner import run_updates
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
@@ -152,35 +150,12 @@ def word_feed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("broker_ts", F.explode(word_tokens(decode_utf8(F.col("value")))).alias("word"))
 
 
-def socket_word_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
-    """Word counts per 5 s window of arrival time, as a streaming query over the word-feed topic.
-
-    The topic is read from its earliest offset; counts are kept in the query's
-    state and written to a table per micro-batch, so a restart resumes.
-    """
-    log = streams.table_stream(spark, base_dir, "feed_messages")
-    rows = log.where((F.col("topic") == "word_feed") & F.col("value").isNotNull())
-    t = rows.select(win.tumble_ts(F.col("broker_ts"), size_ms).alias("window_start"),
-                    F.explode(word_tokens(decode_utf8(F.col("value")))).alias("word"))
-    agg = t.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
-    folder = scratch_path(spark, "word-counts")
-    out = run_updates(agg, ["window_start", "word"], folder, folder + "-checkpoint")
-    return out.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"),
-                      "word", "count")
-
-
 _TOKENS_SQL = """
 WITH t AS (SELECT epoch_us(broker_ts) AS us,
                   unnest(list_filter(regexp_split_to_array(lower(decode(value)), '[^A-Za-z0-9_]+'), lambda x: x <> '')) AS word
            FROM feed_messages WHERE topic = 'word_feed' AND value IS NOT NULL)
 """
 
-SOCKET_WORD_COUNT_SQL = _TOKENS_SQL + """
-SELECT make_timestamp(us - us % 5000000)::TIMESTAMPTZ, make_timestamp(us - us % 5000000 + 5000000)::TIMESTAMPTZ,
-       word, count(*) FROM t GROUP BY ALL
-"""
-
-
 def sliding_word_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000, slide_ms: int = 10_000) -> DataFrame:
     """Word counts per hopping window of size 5 s starting every 10 s; tokens in the gaps are not counted."""
     t = word_feed_tokens(spark, base_dir).withColumn("window_start", win.hop_ts(F.col("broker_ts"), size_ms, slide_ms))
@@ -195,30 +170,6 @@ SELECT make_timestamp(us - us % 10000000)::TIMESTAMPTZ, make_timestamp(us - us %
 """
 
 
-def kafka_value_window_count(spark: SparkSession, base_dir: str, size_ms: int = 20_000) -> DataFrame:
-    """Count of each distinct word-feed value per 20 s window of arrival time, as a streaming query.
-
-    Read from the earliest offset; the checkpoint keeps offsets and counts, so a
-    restarted query resumes.
-    """
-    log = streams.table_stream(spark, base_dir, "feed_messages")
-    rows = log.where((F.col("topic") == "word_feed") & F.col("value").isNotNull()).select(
-        decode_utf8(F.col("value")).alias("value_text"), win.tumble_ts(F.col("broker_ts"), size_ms).alias("window_start"))
-    agg = rows.groupBy("value_text", "window_start").agg(F.count(F.lit(1)).alias("count"))
-    folder = scratch_path(spark, "value-counts")
-    out = run_updates(agg, ["value_text", "window_start"], folder, folder + "-checkpoint")
-    return out.select("value_text", "window_start",
-                      (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"), "count")
-
-
-KAFKA_VALUE_WINDOW_COUNT_SQL = """
-WITH t AS (SELECT decode(value) AS v, epoch_us(broker_ts) AS us FROM feed_messages
-           WHERE topic = 'word_feed' AND value IS NOT NULL)
-SELECT v, make_timestamp(us - us % 20000000)::TIMESTAMPTZ, make_timestamp(us - us % 20000000 + 20000000)::TIMESTAMPTZ,
-       count(*) FROM t GROUP BY ALL
-"""
-
-
 def sensor_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly temperature profile per sensor with its kind and the readings above its alarm level.
 

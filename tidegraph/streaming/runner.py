@@ -59,26 +59,3 @@ def _run_batches(stream, handle, checkpoint, output_mode) -> None:
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-
-
-def run_updates(stream: DataFrame, keys: list[str], folder: str, checkpoint: str) -> DataFrame:
-    """Run an updating aggregate over what is available; return the latest row per key.
-
-    Each micro-batch's updated rows are written under ``folder/batch_id=N``
-    (overwritten if the batch is re-run), and the state lives in ``checkpoint``,
-    so a restarted query resumes where it stopped and the table stays exact.
-    """
-    from pyspark.sql import functions as F
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-    run_batches(stream, handle, checkpoint, "update", cores(stream.sparkSession))
-    spark = stream.sparkSession
-    try:
-        parts = spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], stream.schema)
-    cols = [c for c in stream.columns if c not in keys]
-    latest = parts.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols]).select(*stream.columns)
