@@ -281,7 +281,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     tried = links = rows.sparkSession.createDataFrame([], "a long, b long")
     labels, hubs = None, HUBS
     for deal in count():
-        places = meeting_places(shared, labels, deal)
+        places = cut_lineage(meeting_places(shared, labels, deal))
+        shared = places.select(shared.columns)  # tokens whose nodes are all connected never matter again
         pairs = cut_lineage(candidates(places, percent, hubs).join(tried, ["a", "b"], "left_anti"))
         found = overlapping(pairs, rows, chosen, shingle_words, percent)
         tried, links = tried.union(pairs), links.union(found)
