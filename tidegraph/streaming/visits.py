@@ -1,4 +1,4 @@
-"""What users spend in one go: orders without a long pause between them."""
+"""When users order: visits (orders without a long pause between them) and the short windows that hold an order."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from .keyed import apply_keyed
+from .runner import cores, run_available
+from .windows import with_event_time
 
 
 def add_order(pause_ms: int, user_id: int, row: tuple, state: tuple | None):
@@ -27,3 +29,16 @@ def visits(orders: DataFrame, pause_ms: int = 600_000, delay: str = "1 hour") ->
     rows = orders.selectExpr("user_id", "event_ms", "order_id", "coalesce(amount, 0) as amount")
     return apply_keyed(rows, "user_id", "event_ms", ["order_id", "amount"], partial(add_order, pause_ms), end_visit,
                        "first long, n long, total long, last long", "user_id long, first_ms long, orders long, total long, ended_ms long", delay)
+
+
+def follow_order_windows(orders: DataFrame, folder: str, delay: str = "1 hour") -> DataFrame:
+    """``user_id, window_start, window_end`` of all closed windows of 5 seconds in which a user ordered, by SQL over the live orders.
+
+    ``folder`` keeps them and the open ones' state, and the next call with it goes on where this one stopped.
+    """
+    with_event_time(orders, "event_ms", delay).createOrReplaceTempView("live_orders")
+    found = orders.sparkSession.sql("""
+        SELECT user_id, window.start AS window_start, window.end AS window_end
+        FROM live_orders GROUP BY user_id, window(event_ts, '5 seconds')""")
+    run_available(found, f"{folder}/rows", f"{folder}/checkpoint", partitions=cores(orders.sparkSession))
+    return orders.sparkSession.read.schema(found.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import decode_utf8, word_tokens
 from .runner import cores, run_available
+from .stateful import count_trigger_stream
 from .windows import tumbling_aggregate
 
 
@@ -32,6 +33,14 @@ def follow_value_counts(log: DataFrame, folder: str, size: str = "20 seconds", d
         "value_text", "window_start", "window_end", "count")
 
 
+def follow_word_batches(log: DataFrame, folder: str, delay: str = "1 second") -> DataFrame:
+    """Words of the feed released two at a time within 10 seconds, the odd one out when its window ends; ``folder`` as above."""
+    messages = log.where((F.col("topic") == "word_feed") & F.col("value").isNotNull())
+    fired = count_trigger_stream(messages.select("broker_ts", F.explode(word_tokens(decode_utf8(F.col("value")))).alias("word")), delay)
+    run_available(fired, f"{folder}/rows", f"{folder}/checkpoint", partitions=cores(log.sparkSession))
+    return log.sparkSession.read.schema(fired.schema).parquet(f"{folder}/rows")
+
+
 WORD_COUNTS_SQL = """
 WITH t AS (SELECT epoch_us(broker_ts) AS us,
                   unnest(list_filter(regexp_split_to_array(lower(decode(value)), '[^A-Za-z0-9_]+'), lambda x: x <> '')) AS word
