@@ -40,7 +40,7 @@ SLOTS, SLICES = 1 << 18, 64
 # The longest prefixes ask for this many matches. Comparing two sets costs as much as this many meetings.
 MOST_MATCHES, COMPARISON = 8, 8
 # Shingles that more documents meet at than this are split over several tasks.
-TASK_ROWS = 4096
+TASK_ROWS = 1024
 # In a crowd of more documents than this, each one is first compared with a few others, in several deals.
 CROWD, HUBS, DEALS = 256, 16, 3
 # Bits of the filter that finds the documents to compare. With far more documents it only saves less.
@@ -162,14 +162,16 @@ def meeting_places(shared: DataFrame, labels: DataFrame | None, deal: int = 0) -
     """``shared`` with each node's ``component``, its ``turn`` and how its token is cut into ``parts``.
 
     Tokens whose nodes are all connected by ``labels`` (``node, component``) are left
-    out. Each ``deal`` puts the nodes into another order and other parts.
+    out. Each ``deal`` puts the nodes into another order and other parts. Tokens that mostly
+    the same nodes hold mostly get the same ``crowd``, the first turn among them.
     """
     named = shared.withColumn("component", F.col("node"))
     if labels is not None:
         named = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    tokens = named.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("one"), F.max("component").alias("other"))
-    mixed = tokens.where("one != other").select("token", "rows", F.ceil(F.col("rows") / TASK_ROWS).cast("int").alias("parts"))
     turn = F.xxhash64("node", F.lit(deal))
+    tokens = named.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("one"), F.max("component").alias("other"),
+                                        F.min(turn).alias("crowd"))
+    mixed = tokens.where("one != other").select("token", "rows", "crowd", F.ceil(F.col("rows") / TASK_ROWS).cast("int").alias("parts"))
     return named.join(mixed, "token").withColumn("turn", turn).withColumn("part", F.pmod(turn, F.col("parts")).cast("int"))
 
 
@@ -182,7 +184,8 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
         cells = places.withColumn("with", F.col("part"))
     else:
         cells = places.withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
-    cells = cells.select(F.xxhash64("token", F.least("part", "with"), F.greatest("part", "with")).alias("cell"), "turn", "node", "place", "size",
+    low, high = F.least("part", "with"), F.greatest("part", "with")
+    cells = cells.select(F.xxhash64("token", low, high).alias("cell"), F.xxhash64("crowd", low, high).alias("task"), "turn", "node", "place", "size",
                          "matches", "component", "part", (F.col("part") == F.col("with")).alias("home"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -222,7 +225,8 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
                     yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "sizes": both[fit], "matches": least[fit],
                            "left": left[fit]}
 
-    pairs = map_stream(cells.repartition("cell").sortWithinPartitions("cell", "turn"), pair, "a long, b long, sizes long, matches int, left int")
+    # The tokens of one crowd go to one task, so that each pair's meetings are added up there before they are sent on.
+    pairs = map_stream(cells.repartition("task").sortWithinPartitions("cell", "turn"), pair, "a long, b long, sizes long, matches int, left int")
     # Behind the last shared token at most the rest of the smaller set can be shared too.
     met, left = F.count(F.lit(1)), F.min("left")
     return pairs.groupBy("a", "b", "sizes", "matches").agg(met.alias("met"), left.alias("left")).where(
