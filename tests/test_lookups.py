@@ -1,12 +1,16 @@
 """Concurrent lookups: time limit, order of release, one lookup for each distinct key."""
 
 import concurrent.futures as cf
+import os
 import threading
 import time
 
+import pyarrow as pa
 import pytest
+from pyspark import SparkContext, SparkFiles
 
-from tidegraph.operators.enrich import async_lookup, finished_lookups
+from tidegraph.operators.enrich import async_lookup, finished_lookups, read_side_file, ship_side_file
+from tidegraph.plans import joins
 
 
 @pytest.mark.parametrize("seconds", [0.3, 2.0])  # too slow, and hanging as seen from the limit
@@ -34,3 +38,29 @@ def test_rows_keep_their_answers(spark, ordered):
     df = spark.createDataFrame(rows, "n long, k string").coalesce(1)
     out = [tuple(r) for r in async_lookup(df, lambda k: f"<{k}>", "k", "found", "string", ordered=ordered).collect()]
     assert (out if ordered else sorted(out)) == [(n, k, f"<{k}>") for n, k in rows]
+
+
+@pytest.mark.parametrize("rows", [[("a", 1.5), ("b", None)], []])
+def test_side_files_are_single_files(spark, rows):
+    # Clusters don't ship folders.
+    name = ship_side_file(spark, spark.createDataFrame(rows, "id string, level double"), "levels")
+    assert os.path.isfile(SparkFiles.get(name))
+    table = read_side_file(name, pa.schema([("id", pa.string()), ("level", pa.float64())]))
+    assert [tuple(r.values()) for r in table.to_pylist()] == rows
+
+
+@pytest.mark.parametrize("job,want", [
+    (joins.reading_site_lookup_ordered, [(1, "a", 5, ["north"]), (2, "x", 6, [])]),
+])
+def test_jobs_ship_no_folders(spark, tmp_path, monkeypatch, job, want):
+    add_file = SparkContext.addFile
+
+    def as_on_a_cluster(context, path, recursive=False):
+        assert not os.path.isdir(path.removeprefix("file:"))
+        add_file(context, path, recursive)
+
+    monkeypatch.setattr(SparkContext, "addFile", as_on_a_cluster)
+    spark.createDataFrame([("a", "north", 20.0)], "sensor_id string, site string, alarm_c double").write.parquet(f"{tmp_path}/sensor_sites.parquet")
+    spark.createDataFrame([(1, "a", 5, 21.5), (2, "x", 6, 1.0)], "seq long, sensor_id string, reading_ms long, temperature double") \
+        .write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    assert sorted(map(tuple, job(spark, str(tmp_path)).collect())) == want

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import concurrent.futures as cf
-import glob
 import itertools
 import os
 import time
@@ -24,25 +23,26 @@ from .relational import MAX_SIDE_ROWS, checked_small
 
 def ship_side_file(spark: SparkSession, side: DataFrame, name: str,
                    max_rows: int = MAX_SIDE_ROWS) -> str:
-    """Write ``side`` as JSON lines into a folder and register it with every task.
+    """Write ``side`` as one file of JSON lines and register it with every task.
 
-    Returns the folder's base name; tasks open it with ``SparkFiles.get``. The
-    rows go from the executors to the shared folder, never through the driver.
+    Returns the file's name; tasks open it with ``SparkFiles.get``. It is a single file,
+    as clusters refuse to ship folders from a file system path.
     """
     checked_small(side, max_rows, "side file")
     ship_package(spark)
     folder = scratch_path(spark, name)
     side.select(F.to_json(F.struct(*side.columns)).alias("value")).coalesce(1).write.text(folder)
-    spark.sparkContext.addFile(folder, recursive=True)
-    return os.path.basename(folder)
+    (file,) = spark.read.text(folder).inputFiles()
+    spark.sparkContext.addFile(file)
+    return os.path.basename(file)
 
 
 def read_side_file(name: str, schema: "pa.Schema") -> "pa.Table":
     """Inside a task: the rows of a shipped side file as an Arrow table (nulls kept)."""
-    parts = sorted(glob.glob(os.path.join(SparkFiles.get(name), "part-*")))
-    opts = pa_json.ParseOptions(explicit_schema=schema)
-    tables = [pa_json.read_json(p, parse_options=opts) for p in parts if os.path.getsize(p) > 0]
-    return pa.concat_tables(tables) if tables else schema.empty_table()
+    file = SparkFiles.get(name)
+    if os.path.getsize(file) == 0:
+        return schema.empty_table()
+    return pa_json.read_json(file, parse_options=pa_json.ParseOptions(explicit_schema=schema))
 
 
 def lookup_column(keys: "pa.Array", table: "pa.Table", key: str, value: str) -> "pa.Array":
