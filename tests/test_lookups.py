@@ -52,6 +52,7 @@ def test_side_files_are_single_files(spark, rows):
 @pytest.mark.parametrize("job,want", [
     (joins.reading_site_lookup_ordered, [(1, "a", 5, ["north"]), (2, "x", 6, [])]),
     (joins.reading_site_lookup_unordered, [(1, "a", 5, ["north"]), (2, "x", 6, [])]),
+    (joins.side_file_alarm_enrich, [(1, "a", 21.5, 20.0, True), (2, "x", 1.0, None, None)]),
 ])
 def test_jobs_ship_no_folders(spark, tmp_path, monkeypatch, job, want):
     add_file = SparkContext.addFile
