@@ -8,11 +8,15 @@ cuts between batches change a result.
 
 from __future__ import annotations
 
+import pickle
 import sys
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -244,71 +248,54 @@ def inactivity_stream(events: DataFrame, delay: str, key_col: str = "user_id", t
                                         schema, "append", "EventTime"))
 
 
-class CountTriggerProcessor(StatefulProcessor):
-    """Per (key, window): release occurrences in batches of ``size`` as they arrive, the rest at window end.
+def release_batches(size: int, window_ms: int, key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Release each word's occurrences in batches of ``size`` as they arrive, the rest when their window ends.
 
-    State: rows pending since the last release and the number of batches
-    released; an event-time timer at the window end releases the remainder.
+    State: how often each word has occurred in each window that is still open.
     """
-
-    def __init__(self, size: int = 2, window_ms: int = 10_000):
-        self.size, self.window_ms = size, window_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("counts", StructType([StructField("pending", LongType()),
-                                                                StructField("released", LongType())]))
-
-    def _row(self, key, batch_no, size):
-        word, start = key
-        start_ms = int(pd.Timestamp(start).value // 1_000_000)
-        return (word, start_ms, start_ms + self.window_ms, batch_no, size)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        n = sum(len(p) for p in rows)
-        pending, released = self.state.get() if self.state.exists() else (0, 0)
-        if not self.state.exists():
-            self.handle.registerTimer(self._row(key, 0, 0)[2])
-        out = []
-        for _ in range(n):
-            pending += 1
-            if pending == self.size:
-                released += 1
-                out.append(self._row(key, released, self.size))
-                pending = 0
-        self.state.update((pending, released))
-        if out:
-            yield pd.DataFrame(out, columns=["word", "start_ms", "end_ms", "batch_no", "size"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.state.exists():
-            pending, released = self.state.get()
-            self.state.clear()
-            if pending:
-                yield pd.DataFrame([self._row(key, released + 1, pending)],
-                                   columns=["word", "start_ms", "end_ms", "batch_no", "size"])
-
-    def close(self) -> None:
-        pass
+    counts = pickle.loads(state.get[0]) if state.exists else {}
+    arrived: Counter = Counter()
+    for batch in rows if not state.hasTimedOut else ():
+        arrived.update(zip(batch["start"].tolist(), batch["word"].tolist()))
+    out = []
+    for (start, word), n in arrived.items():
+        before = counts.get((start, word), 0)
+        counts[start, word] = before + n
+        out += [(word, start, start + window_ms, no, size) for no in range(before // size + 1, (before + n) // size + 1)]
+    passed = state.getCurrentWatermarkMs()
+    still_open = {}
+    for (start, word), n in counts.items():
+        if start + window_ms > passed:
+            still_open[start, word] = n
+        elif n % size:
+            out.append((word, start, start + window_ms, n // size + 1, n % size))
+    if still_open:
+        state.update((pickle.dumps(still_open),))
+        state.setTimeoutTimestamp(min(start for start, _ in still_open) + window_ms - 1)  # goes off once the watermark is beyond it
+    elif state.exists:
+        state.remove()
+    if out:
+        yield pd.DataFrame(out, columns=["word", "start_ms", "end_ms", "batch_no", "size"])
 
 
 def count_trigger_stream(tokens: DataFrame, delay: str, time_col: str = "broker_ts", size: int = 2,
-                         window_ms: int = 10_000) -> DataFrame:
-    """Word batches per tumbling window over a live token stream (``word`` plus a timestamp column)."""
+                         window_ms: int = 10_000, shares: int = 256) -> DataFrame:
+    """Word batches per tumbling window over a live token stream (``word`` plus a timestamp column).
+
+    The words are dealt into ``shares`` groups, each with one state, as a call of Python for
+    each word and window takes far longer than the counting.
+    """
     spark = tokens.sparkSession
     ship_package(spark)
-    _portable_processors()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    us = F.unix_micros(F.col(time_col))
-    windowed = (tokens.withWatermark(time_col, delay)
-                .withColumn("window_start", F.timestamp_micros(us - F.pmod(us, F.lit(window_ms * 1000)))))
-    out = (windowed.select("word", "window_start", time_col).groupBy("word", "window_start")
-           .transformWithStateInPandas(CountTriggerProcessor(size, window_ms),
-                                       "word string, start_ms bigint, end_ms bigint, batch_no long, size long",
-                                       "append", "EventTime"))
+    ms = F.unix_millis(F.col(time_col))
+    windowed = tokens.withWatermark(time_col, delay).select(
+        "word", time_col, (ms - F.pmod(ms, F.lit(window_ms))).alias("start"), F.pmod(F.xxhash64("word"), F.lit(shares)).alias("share"))
+    out = windowed.groupBy("share").applyInPandasWithState(
+        partial(release_batches, size, window_ms), "word string, start_ms bigint, end_ms bigint, batch_no int, size int",
+        "counts binary", "append", GroupStateTimeout.EventTimeTimeout)
     return out.select("word", F.timestamp_millis("start_ms").alias("window_start"),
-                      F.timestamp_millis("end_ms").alias("window_end"), F.col("batch_no").cast("int").alias("batch_no"),
-                      F.col("size").cast("int").alias("size"))
+                      F.timestamp_millis("end_ms").alias("window_end"), "batch_no", "size")
 
 
 class DeltaEvictProcessor(StatefulProcessor):
