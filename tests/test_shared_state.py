@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidegraph.streaming.stateful import count_trigger_stream
+from tidegraph.streaming.visits import visits
 
 
 def state_rows(spark, stream, folder) -> int:
@@ -20,3 +21,14 @@ def test_words_share_their_state(spark, tmp_path):
     # The last two windows stay open, as the watermark is a second behind the last word.
     out = spark.read.parquet(f"{tmp_path}/out")
     assert out.count() == 598 and out.where("size = 1 and batch_no = 1").count() == 598
+
+
+def test_users_share_their_state(spark, tmp_path):
+    schema = "user_id long, event_ms long, order_id long, amount int"
+    # One order of each of 6,000 users, then one far ahead that ends their visits.
+    spark.range(6001).selectExpr("id", "if(id = 6000, 9000000000000, 1000000000000 + id)", "id", "5").toDF("user_id", "event_ms", "order_id", "amount") \
+        .write.parquet(f"{tmp_path}/in")
+    ended = visits(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"))
+    assert state_rows(spark, ended, f"{tmp_path}/out") <= 4096
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert out.count() == 6000 and out.where("orders = 1 and total = 5 and ended_ms = first_ms + 600000").count() == 6000

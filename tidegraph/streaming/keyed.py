@@ -7,14 +7,18 @@ depend on how the stream was cut.
 
 from __future__ import annotations
 
+import bisect
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ..session import ship_package
 from .stateful import STATE_STORE
@@ -23,76 +27,69 @@ from .stateful import STATE_STORE
 Answer = tuple[list[tuple], tuple | None, int | None]
 
 
-class KeyedFunction(StatefulProcessor):
-    """Keeps rows until the watermark has passed them, then hands them on one by one."""
-
-    def __init__(self, fields: StructType, state: StructType, output: StructType, on_row: Callable[..., Answer],
-                 on_timer: Callable[..., Answer]):
-        self.fields, self.state, self.names = fields, state, output.names
-        self.on_row, self.on_timer = on_row, on_timer
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", self.fields)
-        self.kept = handle.getValueState("kept", self.state)
-        self.deadline = handle.getValueState("deadline", StructType([StructField("ms", LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for batch in rows:
-            own = batch[self.fields.names].astype(object)
-            self.waiting.appendList([tuple(r) for r in own.where(own.notna(), None).itertuples(index=False)])
-            self.handle.registerTimer(int(batch[self.fields.names[0]].min()))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs()
-        held = sorted(map(tuple, self.waiting.get())) if self.waiting.exists() else []
-        due = [r for r in held if r[0] <= passed]
-        state = tuple(self.kept.get()) if self.kept.exists() else None
-        deadline = self.deadline.get()[0] if self.deadline.exists() else None
-        out: list[tuple] = []
-        for row in [*due, None]:
-            # A row exactly on the deadline comes before it.
-            while deadline is not None and (deadline < row[0] if row else deadline <= passed):
-                found, state, deadline = self.on_timer(key[0], deadline, state)
-                out += found
-            if row:
-                found, state, deadline = self.on_row(key[0], row, state)
-                out += found
-        if due:
-            self.waiting.clear()
-            if len(due) < len(held):
-                self.waiting.put(held[len(due):])
-                self.handle.registerTimer(held[len(due)][0])
-        for variable, value in ((self.kept, state), (self.deadline, None if deadline is None else (deadline,))):
-            variable.clear() if value is None else variable.update(value)
-        if deadline is not None:
-            self.handle.registerTimer(deadline)
-        if out:
-            yield pd.DataFrame(out, columns=self.names)
-
-    def close(self) -> None:
-        pass
+def take_due(key, waiting: list[tuple], state: tuple | None, deadline: int | None, passed: int,
+             on_row: Callable[..., Answer], on_timer: Callable[..., Answer]) -> tuple[list[tuple], tuple]:
+    """Hand a key's rows up to the time ``passed`` on one by one; return the output and what is kept."""
+    waiting.sort()
+    due = bisect.bisect_right(waiting, passed, key=itemgetter(0))
+    out: list[tuple] = []
+    for row in [*waiting[:due], None]:
+        # A row exactly on the deadline comes before it.
+        while deadline is not None and (deadline < row[0] if row else deadline <= passed):
+            found, state, deadline = on_timer(key, deadline, state)
+            out += found
+        if row:
+            found, state, deadline = on_row(key, row, state)
+            out += found
+    return out, (waiting[due:], state, deadline)
+
+
+def run_share(names: list[str], output: list[str], on_row: Callable[..., Answer], on_timer: Callable[..., Answer],
+              share: tuple, rows: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the rows of a share's keys until the watermark has passed them. State: waiting rows, state and deadline of each key."""
+    keys = pickle.loads(held.get[0]) if held.exists else {}
+    for batch in rows if not held.hasTimedOut else ():
+        own = batch[names].astype(object)
+        for key, *row in zip(*(own[c].where(own[c].notna(), None).tolist() for c in names)):
+            keys.setdefault(key, ([], None, None))[0].append(tuple(row))
+    passed = held.getCurrentWatermarkMs()
+    out, kept, following = [], {}, []
+    for key, (waiting, state, deadline) in keys.items():
+        found, (waiting, state, deadline) = take_due(key, waiting, state, deadline, passed, on_row, on_timer)
+        out += found
+        if waiting or state is not None or deadline is not None:
+            kept[key] = waiting, state, deadline
+            following += [t for t in (deadline, waiting[0][0] if waiting else None) if t is not None]
+    if kept:
+        held.update((pickle.dumps(kept),))
+        if following:
+            held.setTimeoutTimestamp(max(1, min(following) - 1))  # goes off once the watermark is beyond it
+    elif held.exists:
+        held.remove()
+    if out:
+        yield pd.DataFrame(out, columns=output)
 
 
 def apply_keyed(stream: DataFrame, key: str, time_ms: str, fields: Sequence[str], on_row: Callable[..., Answer],
-                on_timer: Callable[..., Answer], state: str, output: str, delay: str) -> DataFrame:
+                on_timer: Callable[..., Answer], output: str, delay: str, shares: int = 4096) -> DataFrame:
     """Run ``on_row(key, row, state)`` and ``on_timer(key, deadline, state)`` for each key.
 
     ``row`` is a tuple of ``time_ms`` and ``fields``; rows of one time come in the order
     of their fields, so the first of these must not be null where times tie. Both
-    functions return rows of ``output``, the new state (a tuple of ``state``, or None to
+    functions return rows of ``output``, the new state (a tuple, or None to
     forget it) and the next deadline, which replaces the last one (None: no timer).
-    Rows more than ``delay`` late are dropped; state is None for a new key.
+    Rows more than ``delay`` late are dropped; state is None for a new key. Keys are dealt
+    into ``shares`` groups that are loaded and saved together, as this costs far more than a row.
     """
     from pyspark import cloudpickle
     spark = stream.sparkSession
     ship_package(spark)
     for module in {__name__, *(getattr(f, "func", f).__module__ for f in (on_row, on_timer))} - {"__main__"}:
-        # Spark's driver unpickles the functions in a process that doesn't see the shipped package.
+        # Executors may not have the modules that the functions come from.
         cloudpickle.register_pickle_by_value(sys.modules[module])
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     rows = stream.where(F.col(key).isNotNull() & F.col(time_ms).isNotNull()).select(key, time_ms, *fields)
     timed = rows.withColumn("_at", F.timestamp_millis(time_ms)).withWatermark("_at", delay)
-    processor = KeyedFunction(rows.select(time_ms, *fields).schema, StructType.fromDDL(state), StructType.fromDDL(output), on_row, on_timer)
-    return timed.groupBy(key).transformWithStateInPandas(processor, output, "append", "eventtime")
+    run = partial(run_share, [key, time_ms, *fields], StructType.fromDDL(output).names, on_row, on_timer)
+    shared = timed.withColumn("_share", F.pmod(F.xxhash64(key), F.lit(shares)))
+    return shared.groupBy("_share").applyInPandasWithState(run, output, "keys binary", "append", GroupStateTimeout.EventTimeTimeout)

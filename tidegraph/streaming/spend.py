@@ -48,7 +48,6 @@ def follow_spend(log: DataFrame, folder: str, delay: str = "1 second") -> tuple[
         user.try_cast("bigint").alias("user_id"), spend.try_cast("double").alias("spend"),
         F.unix_millis("broker_ts").alias("ms"), F.unix_micros("broker_ts").alias("us"))
     days = apply_keyed(read.where("good"), "user_id", "ms", ["us", "kafka_partition", "kafka_offset", "spend"], add_message, end_day,
-                       "day long, n long, total double, last_partition int, last_offset long",
                        "user_id long, day long, n long, total double, is_final boolean", delay)
     bad = read.where("not good").select("kafka_partition", "kafka_offset", "broker_ts", "value", F.lit("quarantine").alias("outcome"))
     both = days.withColumn("outcome", F.lit("days")).unionByName(bad, allowMissingColumns=True)

@@ -28,7 +28,7 @@ def visits(orders: DataFrame, pause_ms: int = 600_000, delay: str = "1 hour") ->
     """``user_id, first_ms, orders, total, ended_ms`` of each visit in a live order stream, once it has ended."""
     rows = orders.selectExpr("user_id", "event_ms", "order_id", "coalesce(amount, 0) as amount")
     return apply_keyed(rows, "user_id", "event_ms", ["order_id", "amount"], partial(add_order, pause_ms), end_visit,
-                       "first long, n long, total long, last long", "user_id long, first_ms long, orders long, total long, ended_ms long", delay)
+                       "user_id long, first_ms long, orders long, total long, ended_ms long", delay)
 
 
 def follow_order_windows(orders: DataFrame, folder: str, delay: str = "1 hour") -> DataFrame:
