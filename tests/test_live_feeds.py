@@ -128,6 +128,19 @@ def test_interval_join_over_batches(spark, sf001, tmp_path):
     assert_same(rows_of_spark(pairs.where("code != 'end'")), rows_of_duck(duck(sf001), temporal.TICK_INTERVAL_JOIN_SQL), "pairs")
 
 
+def test_crowded_minutes_are_kept_as_lists(spark, tmp_path):
+    n, start = 1500, 1_200_000  # rows of one instrument in the same minutes, more than a list holds
+    for name, step in (("trade", 500), ("quote", 700)):
+        os.makedirs(tmp_path / name)
+        rows = {"code": ["a"] * n, "seq": range(n), "time_ms": [str(start + step * k) for k in range(n)], "value": [1.0] * n}
+        pq.write_table(pa.table({c: [*v] for c, v in rows.items()}), str(tmp_path / name / "part-0.parquet"))
+    streams = (folder_stream(spark, str(tmp_path / n), "code string, seq long, time_ms string, value double") for n in ("trade", "quote"))
+    pairs = temporal.follow_interval_join(*streams, str(tmp_path / "out"))
+    want = [(t, q) for t in range(n) for q in range(n) if 0 <= 500 * t - 700 * q <= 600_000]
+    assert sorted(map(tuple, pairs.select("trade_seq", "quote_seq").collect())) == want
+    assert spark.read.parquet(str(tmp_path / "out" / "rows")).count() < 20
+
+
 def test_user_functions_with_timers(spark, sf001, tmp_path):
     path = os.path.join(sf001, "order_events.parquet")
     orders, schema = pq.read_table(path), spark.read.parquet(path).schema
