@@ -112,6 +112,13 @@ def test_interval_join_bounds_are_inclusive(spark):
     assert got == [400, 1000]
 
 
+def test_lists_are_attached_by_all_tasks(spark):
+    df = spark.range(1000).coalesce(1)  # as read from a single small file
+    out = rel.attach_list(df, spark.createDataFrame([("b",), ("a",)], "v string"), "v", "vs").withColumn("task", F.spark_partition_id())
+    assert {tuple(r.vs) for r in out.collect()} == {("a", "b")}
+    assert out.select("task").distinct().count() >= spark.sparkContext.defaultParallelism
+
+
 def test_routes_match_exactly(spark):
     df = spark.createDataFrame([("web",), ("mobile",), ("cs",), ("Web",), (None,)], "terminal string")
     got = sorted((r.terminal or "", r.route) for r in rel.route(df, "terminal", ("web", "mobile", "cs")).collect())

@@ -72,9 +72,12 @@ def cross_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 def attach_list(df: DataFrame, side: DataFrame, value_col: str, list_col: str) -> DataFrame:
     """Attach the whole ``side`` column, sorted, as one list to every row.
 
-    The list is part of each output row, so it is meant for small sides.
+    The list is part of each output row, so it is meant for small sides. Rows are
+    dealt out to all tasks before they grow, as few files can hold many of them.
     """
-    return df.crossJoin(side.agg(F.sort_array(F.collect_list(value_col)).alias(list_col)))
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks).crossJoin(side.agg(F.sort_array(F.collect_list(value_col)).alias(list_col)))
 
 
 def route(df: DataFrame, col: str, routes: Sequence[str], default: str = "main",
