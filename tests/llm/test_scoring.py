@@ -1,6 +1,7 @@
 """The language model's view of running text: pairs of words, on texts made up for the test."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -53,3 +54,18 @@ def test_chances_after_a_word_add_up_to_one():
 def test_kinds_within_a_text():
     text, kind = np.array([0, 0, 0, 1, 1, 2]), np.array([4, 4, 7, 4, 7, 7])
     assert context_mixing.within_text(text, kind).tolist() == [2, 2, 1, 1, 1, 1]
+
+
+def test_many_texts_take_little_more_memory_than_some():
+    rng, peaks = np.random.default_rng(1), []
+    for texts in (500, 4000):
+        sizes = np.full(texts, 300)
+        token = rng.integers(0, 5000, sizes.sum())
+        bits = [rng.uniform(1, 20, len(token)) for _ in range(2)]
+        tracemalloc.start()
+        got = context_mixing.adapted(bits, token, sizes)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        alone = [context_mixing.adapted([b[k * 300:k * 300 + 300] for b in bits], token[k * 300:k * 300 + 300], sizes[:1])[0] for k in range(0, texts, 99)]
+        assert got[::99] == pytest.approx(alone)
+    assert peaks[1] < 2 * peaks[0]
