@@ -66,6 +66,32 @@ def test_shingle_join_finds_every_group(docs, rows, monkeypatch, crowd, part):
     assert len({c for _, _, c in got}) < len(got) - 20
 
 
+def test_crowd_is_compared_in_proportion_to_its_size(spark, monkeypatch):
+    rng, compared, compare = random.Random(4), [], shingle_join.overlapping
+    base = words(rng, 200)
+    rows = [(k, " ".join([*base[:k], f"x{k}", *base[k + 1:]])) for k in range(150)]  # near-copies made up for the test
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "overlapping", counted)
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == len(rows)
+    assert sum(compared) < 2 * len(rows)
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = random.Random(6)
+    for size in (1, 5, 40, 300, 3000):
+        one = words(rng, size)
+        other = [w if rng.random() < 0.95 else "y" for w in one] + words(rng, size // 9)
+        a, b = (shingle_join.shingle_set(" ".join(t).encode(), 5) for t in (one, other))
+        real = len(set(a.tolist()) ^ set(b.tolist()))
+        least = shingle_join.least_difference(shingle_join.sketch(a), shingle_join.sketch(b))
+        assert real / 2 <= least <= real
+
+
 def digest(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

@@ -14,13 +14,17 @@ the result: all documents sort by the same counts, and links are checked on the
 whole sets.
 
 A group of thousands of near-copies would meet in millions of pairs. So
-each document is first compared with a few of its crowd, and then only pairs are
-left whose documents are not connected yet.
+each document first meets a few of its crowd and is linked with one of them, and then
+only pairs are left whose documents are not connected yet.
+
+Before texts are sent to be compared, short sketches of their sets rule out most pairs
+that don't overlap enough. A sketch tells how many shingles two sets differ in at
+least, so no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, count
 from zlib import compress, decompress
 
@@ -45,6 +49,8 @@ TASK_ROWS = 1024
 CROWD, HUBS, DEALS = 256, 16, 3
 # Bits of the filter that finds the documents to compare. With far more documents it only saves less.
 FILTER_BITS = 1 << 26
+# Meetings of documents that a task keeps to add them up, before it sends them on.
+KEPT_MEETINGS = 1 << 19
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -70,23 +76,37 @@ def set_key(tokens: np.ndarray) -> int:
     return digest - (digest >> 63 << 64)
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """For each cell that tokens fall into, whether their number is odd; two to four cells for a token."""
+    cells = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """How many tokens are in only one of two sets, at least, by their sketches."""
+    width = min(len(one), len(other))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width), axis=0) for s in (one, other)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def needed(sizes, percent: int):
     """How many shingles of a set any partner holds at least."""
     return -(-percent * sizes // 100)
 
 
 def describe(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray]:
-    """``id, node, size`` of each row, equal nodes for equal sets, and the shared counts of shingles."""
+    """``id, node, size, sketch`` of each row, equal nodes for equal sets, and the shared counts of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
             sets = [shingle_set(t, shingle_words) for t in texts(batch, "text")]
             counts += np.bincount(np.concatenate([*sets, np.empty(0, np.uint64)]).astype(np.int64) % SLOTS, minlength=SLOTS)
-            yield {"id": batch.column("id"), "node": [set_key(s) for s in sets], "size": [len(s) for s in sets],
+            yield {"id": batch.column("id"), "node": [set_key(s) for s in sets], "size": [len(s) for s in sets], "sketch": [sketch(s) for s in sets],
                    "slice": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary())}
         for k, part in enumerate(np.split(np.minimum(counts, 2 ** 31 - 1).astype("<i4"), SLICES)):
-            yield {"id": [None], "node": [None], "size": [None], "slice": [k], "counts": [compress(part.tobytes(), 1)]}
+            yield {"id": [None], "node": [None], "size": [None], "sketch": [None], "slice": [k], "counts": [compress(part.tobytes(), 1)]}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         sums: dict[int, np.ndarray] = {}
@@ -95,11 +115,11 @@ def describe(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray
                 sums[k] = sums.get(k, 0) + np.frombuffer(decompress(part), "<i4").astype(np.int64)
         yield {"slice": list(sums), "counts": [s.tobytes() for s in sums.values()]}
 
-    found = cut_lineage(map_stream(docs, run, "id long, node long, size long, slice int, counts binary"))
+    found = cut_lineage(map_stream(docs, run, "id long, node long, size long, sketch binary, slice int, counts binary"))
     slices = found.where("slice is not null").select("slice", "counts").repartition("slice")
     summed = {r["slice"]: np.frombuffer(r["counts"], np.int64) for r in map_stream(slices, add_up, "slice int, counts binary").collect()}
     counts = np.concatenate([summed.get(k, np.zeros(SLOTS // SLICES, np.int64)) for k in range(SLICES)])
-    return found.where("slice is null").select("id", "node", "size"), counts
+    return found.where("slice is null").select("id", "node", "size", "sketch"), counts
 
 
 def prefix(tokens: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
@@ -175,8 +195,16 @@ def meeting_places(shared: DataFrame, labels: DataFrame | None, deal: int = 0) -
     return named.join(mixed, "token").withColumn("turn", turn).withColumn("part", F.pmod(turn, F.col("parts")).cast("int"))
 
 
+def add_up_meetings(found: list[np.ndarray]) -> np.ndarray:
+    """One column for each pair of ``a, b, sizes, matches, met, left``: its meetings, and the least that is left."""
+    rows = np.concatenate(found, axis=1)
+    rows = rows[:, np.lexsort(rows[1::-1])]
+    begins = np.flatnonzero(np.diff(rows[:2], prepend=~rows[:2, :1]).any(axis=0))
+    return np.stack([*rows[:4, begins], np.add.reduceat(rows[4], begins), np.minimum.reduceat(rows[5], begins)])
+
+
 def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> DataFrame:
-    """Pairs of nodes ``a, b`` of different components that share enough of their prefixes to be worth a comparison.
+    """Pairs of nodes ``a, b`` of different components that share enough of their prefixes to be worth a comparison, and their ``sizes`` in all.
 
     With ``hubs``, nodes meet only that many others of their part of a token.
     """
@@ -188,9 +216,11 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
     cells = cells.select(F.xxhash64("token", low, high).alias("cell"), F.xxhash64("crowd", low, high).alias("task"), "turn", "node", "place", "size",
                          "matches", "component", "part", (F.col("part") == F.col("with")).alias("home"))
 
+    sent = ("a", "b", "sizes", "matches", "met", "left")
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         names = ("cell", "node", "place", "size", "matches", "component", "part", "home")
-        rest = np.empty((len(names), 0), np.int64)
+        rest, found, kept = np.empty((len(names), 0), np.int64), [], 0
         for batch in chain(batches, [None]):
             if batch is None:
                 full, rest = rest, None
@@ -201,14 +231,18 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
             cell, node, place, size, matches, component, part, home = full
             level = np.maximum(place - (size - needed(size, percent)) + 1, 1)
             first = np.arange(len(cell))
+            after = first + 1
             if hubs:
                 first = first[first - np.searchsorted(cell, cell) < hubs]
-            for gap in count(1):
-                first = first[first + gap < len(cell)]
-                first = first[cell[first] == cell[first + gap]]
+            else:  # nodes of one component stand together and needn't meet
+                ends = np.append(np.flatnonzero((np.diff(cell) != 0) | (np.diff(component) != 0)) + 1, len(cell))
+                after = ends[np.searchsorted(ends, first, "right")]
+            for gap in count():
+                first = first[after[first] + gap < len(cell)]
+                first = first[cell[first] == cell[after[first] + gap]]
                 if not len(first):
                     break
-                i, j = first, first + gap
+                i, j = first, after[first] + gap
                 # Nodes of one part meet in the cell of that part alone.
                 fit = (component[i] != component[j]) & ((part[i] != part[j]) | (home[i] > 0))
                 i, j = i[fit], j[fit]
@@ -221,36 +255,76 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
                 left = np.minimum(size[i] - place[i], size[j] - place[j]) - 1
                 fit &= np.minimum(place[i], place[j]) + 1 + left >= common
                 i, j = i[fit], j[fit]
-                if len(i):
-                    yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "sizes": both[fit], "matches": least[fit],
-                           "left": left[fit]}
+                found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), both[fit], least[fit], np.ones_like(i), left[fit]]))
+                kept += len(i)
+                if kept > KEPT_MEETINGS:
+                    found = [add_up_meetings(found)]
+                    kept = found[0].shape[1]
+                    if kept > KEPT_MEETINGS // 2:
+                        yield dict(zip(sent, found[0]))
+                        found, kept = [], 0
+        if kept:
+            yield dict(zip(sent, add_up_meetings(found)))
 
     # The tokens of one crowd go to one task, so that each pair's meetings are added up there before they are sent on.
-    pairs = map_stream(cells.repartition("task").sortWithinPartitions("cell", "turn"), pair, "a long, b long, sizes long, matches int, left int")
+    pairs = map_stream(cells.repartition("task").sortWithinPartitions("cell", "turn" if hubs else "component"), pair,
+                       "a long, b long, sizes long, matches int, met long, left int")
     # Behind the last shared token at most the rest of the smaller set can be shared too.
-    met, left = F.count(F.lit(1)), F.min("left")
+    met, left = F.sum("met"), F.min("left")
     return pairs.groupBy("a", "b", "sizes", "matches").agg(met.alias("met"), left.alias("left")).where(
-        (F.col("met") >= F.col("matches")) & ((F.col("met") + F.col("left")) * (100 + percent) >= F.col("sizes") * percent)).select("a", "b")
+        (F.col("met") >= F.col("matches")) & ((F.col("met") + F.col("left")) * (100 + percent) >= F.col("sizes") * percent)).select("a", "b", "sizes")
 
 
-def overlapping(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose sets overlap enough. ``chosen`` names a document for each node."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(chosen, "node")
+def listed(pairs: DataFrame, chosen: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Keeps the rows whose ``id`` stands for a node of ``pairs``, and a few others."""
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(chosen.select("node", "id"), "node")
     bit = F.pmod(F.col("id"), F.lit(FILTER_BITS)) + 1
     blocks = wanted.where("id is not null").groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()  # of fixed size, whatever the corpus
     filled = {r["block"] - 1: bytes(r["bits"]) for r in blocks}
     block_bits = 8 * max(map(len, filled.values()), default=1)
 
-    def listed(key: int | None) -> bool:
+    def known(key: int | None) -> bool:
         if key is None:
             return True
         block, at = divmod(key % FILTER_BITS, block_bits)
         return block in filled and filled[block][at >> 3] >> (at & 7) & 1 == 1
 
+    return lambda batch: batch.filter(pa.array(map(known, batch.column("id").to_pylist()), pa.bool_()))
+
+
+def maybe_overlapping(pairs: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches differ too much for sets that overlap enough."""
+    near = listed(pairs, chosen)
+
+    def find(batch: pa.RecordBatch) -> dict:
+        rows = near(batch)
+        return {c: rows.column(c) for c in ("node", "sketch")}
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        apart = np.fromiter(map(least_difference, batch.column("one").to_pylist(), batch.column("other").to_pylist()), np.int64, len(batch))
+        fit = (100 + percent) * apart <= (100 - percent) * batch.column("sizes").to_numpy()
+        return {c: batch.column(c).to_numpy()[fit] for c in ("a", "b")}
+
+    found = map_batches(chosen.select("id", "node", "sketch"), find, "node long, sketch binary")
+    both = pairs.join(found.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a").join(
+        found.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b")
+    return cut_lineage(map_batches(both, compare, "a long, b long"))
+
+
+def one_each(pairs: DataFrame, deal: int) -> DataFrame:
+    """Of each node's ``pairs`` with nodes before it in the order of the ``deal``, the one with the first."""
+    a, b = (F.struct(F.xxhash64(c, F.lit(deal)).alias("turn"), F.col(c).alias("node")) for c in ("a", "b"))
+    first = pairs.groupBy(F.greatest(a, b)["node"].alias("node")).agg(F.min(F.least(a, b))["node"].alias("hub"))
+    return first.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+
+
+def overlapping(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose sets overlap enough. ``chosen`` names a document for each node."""
+    near = listed(pairs, chosen)
+
     def find(batch: pa.RecordBatch) -> dict:
-        near = batch.filter(pa.array(map(listed, batch.column("id").to_pylist()), pa.bool_()))
-        found = {set_key(shingle_set(t, shingle_words)): t for t in texts(near, "text")}
+        found = {set_key(shingle_set(t, shingle_words)): t for t in texts(near(batch), "text")}
         return {"node": list(found), "text": list(found.values())}
 
     def compare(batch: pa.RecordBatch) -> dict:
@@ -279,7 +353,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described, counts = describe(rows, shingle_words)
-    chosen = described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"))
+    chosen = cut_lineage(described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
     shared = shared_prefixes(rows, counts, shingle_words, percent)
 
     tried = links = rows.sparkSession.createDataFrame([], "a long, b long")
@@ -288,6 +362,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         places = cut_lineage(meeting_places(shared, labels, deal))
         shared = places.select(shared.columns)  # tokens whose nodes are all connected never matter again
         pairs = cut_lineage(candidates(places, percent, hubs).join(tried, ["a", "b"], "left_anti"))
+        pairs = maybe_overlapping(pairs, chosen, percent)
+        if hubs:
+            pairs = cut_lineage(one_each(pairs, deal))
         found = overlapping(pairs, rows, chosen, shingle_words, percent)
         tried, links = tried.union(pairs), links.union(found)
         if hubs is None:
