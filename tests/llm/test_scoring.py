@@ -69,3 +69,14 @@ def test_many_texts_take_little_more_memory_than_some():
         alone = [context_mixing.adapted([b[k * 300:k * 300 + 300] for b in bits], token[k * 300:k * 300 + 300], sizes[:1])[0] for k in range(0, texts, 99)]
         assert got[::99] == pytest.approx(alone)
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_numbering_pairs_of_words_takes_little_memory():
+    rng = np.random.default_rng(2)
+    token, code = rng.integers(0, 50_000, 1_000_000, np.int32), rng.integers(0, 2 ** 63, 50_000, np.uint64)
+    tracemalloc.start()
+    pairs, pair = context_mixing.word_pairs(token, code)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.diff(pairs) > 0).all() and len(pairs) == pair.max() + 1
+    assert peak < 45 * len(token)
