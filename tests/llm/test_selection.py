@@ -7,6 +7,7 @@ import random
 import re
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,40 @@ def test_crowd_is_compared_in_proportion_to_its_size(spark, monkeypatch):
     assert sum(compared) < 2 * len(rows)
 
 
+def test_crowd_without_links_sends_few_pairs_on(spark, monkeypatch):
+    rng, sent, candidates = random.Random(8), [], shingle_join.candidates
+    base = words(rng, 200)
+    rows = []
+    for k in range(60):  # made up for the test: any two have two thirds in common
+        text = list(base)
+        for at in range(4):
+            text[(k * 3 + at * 50) % 190 + 5] = f"x{k}y{at}"
+        rows.append((k, " ".join(text)))
+
+    def counted(*given):
+        pairs = candidates(*given)
+        sent.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "candidates", counted)
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(k, k) for k in range(60)}
+    assert sent[0] > 0 and sent[-1] < 5  # of 1,770; a sketch may miss a difference
+
+
+def test_many_sketches_are_compared_like_two():
+    rng = random.Random(9)
+    sets = [shingle_join.shingle_set(" ".join(words(rng, n)).encode(), 5) for n in (3, 40, 70, 130, 150, 600)]
+    known = {k * 7 - 9: shingle_join.sketch(s) for k, s in enumerate(sets)}
+    sketches = shingle_join.Sketches(known)
+    for a in known:
+        for b in known:
+            got = sketches.least_differences(np.array([a, 1]), np.array([b, a])).tolist()
+            truth = len(set(sets[(a + 9) // 7].tolist()) ^ set(sets[(b + 9) // 7].tolist()))
+            near = max(len(known[a]), len(known[b])) <= 2 * min(len(known[a]), len(known[b]))
+            assert got == [shingle_join.least_difference(known[a], known[b]) if near else 0, 0] and got[0] <= truth
+
+
 def test_sketches_never_overstate_a_difference():
     rng = random.Random(6)
     for size in (1, 5, 40, 300, 3000):

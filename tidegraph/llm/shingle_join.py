@@ -14,24 +14,27 @@ the result: all documents sort by the same counts, and links are checked on the
 whole sets.
 
 A group of thousands of near-copies would meet in millions of pairs. So
-each document first meets a few of its crowd and is linked with one of them, and then
-only pairs are left whose documents are not connected yet.
+each document first meets a few of its crowd and is compared with the closest of them, and then
+only pairs are left whose documents are not connected yet. If these are still many, the
+closest are compared first again.
 
 Before texts are sent to be compared, short sketches of their sets rule out most pairs
 that don't overlap enough. A sketch tells how many shingles two sets differ in at
-least, so no link is lost.
+least, so no link is lost. Where many documents meet, their sketches are there too, and
+such pairs are never sent on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, count
 from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegraph.llm.components import connected_components
@@ -46,11 +49,17 @@ MOST_MATCHES, COMPARISON = 8, 8
 # Shingles that more documents meet at than this are split over several tasks.
 TASK_ROWS = 1024
 # In a crowd of more documents than this, each one is first compared with a few others, in several deals.
-CROWD, HUBS, DEALS = 256, 16, 3
+CROWD, HUBS, DEALS = 4096, 16, 3
+# With more pairs for each document than this, the closest ones are compared first.
+FEW = 4
+# Where more documents than this meet at a shingle, sketches rule out pairs on the spot.
+SKETCHED = 32
 # Bits of the filter that finds the documents to compare. With far more documents it only saves less.
 FILTER_BITS = 1 << 26
 # Meetings of documents that a task keeps to add them up, before it sends them on.
 KEPT_MEETINGS = 1 << 19
+# Sketches that are compared at a time.
+SKETCH_BYTES = 1 << 24
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -90,6 +99,38 @@ def least_difference(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
 
 
+def too_different(apart: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these ``sizes`` in all overlap too little if at least ``apart`` tokens are in only one of them."""
+    return (100 + percent) * apart > (100 - percent) * sizes
+
+
+class Sketches:
+    """Sketches of many nodes, to compare many pairs at once. Each is kept in its own width and in half of it."""
+
+    def __init__(self, known: dict[int, bytes]):
+        kept: dict[int, dict[int, np.ndarray]] = {}
+        for node, one in known.items():
+            cells = np.frombuffer(one, np.uint8)
+            kept.setdefault(len(cells), {})[node] = cells
+            kept.setdefault(len(cells) // 2, {})[node] = np.bitwise_xor(*np.split(cells, 2))
+        self.tables = []
+        for width, rows in kept.items():
+            nodes = np.fromiter(rows, np.int64, len(rows))
+            order = np.argsort(nodes)
+            self.tables.append((width, nodes[order], np.stack([*rows.values()])[order]))
+
+    def least_differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Like :func:`least_difference` for each pair of nodes; zero if a sketch is missing."""
+        apart = np.zeros(len(a), np.int64)
+        for width, nodes, cells in self.tables:
+            i, j = (np.minimum(np.searchsorted(nodes, x), len(nodes) - 1) for x in (a, b))
+            both = np.flatnonzero((nodes[i] == a) & (nodes[j] == b))
+            for some in np.array_split(both, len(both) * width // SKETCH_BYTES + 1):
+                differ = np.bitwise_count(cells[i[some]] ^ cells[j[some]]).sum(axis=1, dtype=np.int64)
+                apart[some] = np.maximum(apart[some], differ)
+        return apart
+
+
 def needed(sizes, percent: int):
     """How many shingles of a set any partner holds at least."""
     return -(-percent * sizes // 100)
@@ -179,20 +220,19 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, shingle_words: int, per
 
 
 def meeting_places(shared: DataFrame, labels: DataFrame | None, deal: int = 0) -> DataFrame:
-    """``shared`` with each node's ``component``, its ``turn`` and how its token is cut into ``parts``.
+    """``shared`` with each node's ``component`` and ``turn``, and how many ``rows`` its token has.
 
     Tokens whose nodes are all connected by ``labels`` (``node, component``) are left
-    out. Each ``deal`` puts the nodes into another order and other parts. Tokens that mostly
+    out. Each ``deal`` puts the nodes into another order. Tokens that mostly
     the same nodes hold mostly get the same ``crowd``, the first turn among them.
     """
     named = shared.withColumn("component", F.col("node"))
     if labels is not None:
         named = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    turn = F.xxhash64("node", F.lit(deal))
-    tokens = named.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("one"), F.max("component").alias("other"),
-                                        F.min(turn).alias("crowd"))
-    mixed = tokens.where("one != other").select("token", "rows", "crowd", F.ceil(F.col("rows") / TASK_ROWS).cast("int").alias("parts"))
-    return named.join(mixed, "token").withColumn("turn", turn).withColumn("part", F.pmod(turn, F.col("parts")).cast("int"))
+    token, turn = Window.partitionBy("token"), F.xxhash64("node", F.lit(deal))
+    mixed = named.withColumns({"rows": F.count(F.lit(1)).over(token), "one": F.min("component").over(token), "other": F.max("component").over(token),
+                               "crowd": F.min(turn).over(token)}).where("one != other").drop("one", "other")
+    return mixed.withColumn("turn", turn)
 
 
 def add_up_meetings(found: list[np.ndarray]) -> np.ndarray:
@@ -203,28 +243,49 @@ def add_up_meetings(found: list[np.ndarray]) -> np.ndarray:
     return np.stack([*rows[:4, begins], np.add.reduceat(rows[4], begins), np.minimum.reduceat(rows[5], begins)])
 
 
-def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> DataFrame:
+def candidates(places: DataFrame, chosen: DataFrame, percent: int, hubs: int | None = None) -> DataFrame:
     """Pairs of nodes ``a, b`` of different components that share enough of their prefixes to be worth a comparison, and their ``sizes`` in all.
 
-    With ``hubs``, nodes meet only that many others of their part of a token.
+    ``chosen`` has each node's ``sketch``. With ``hubs``, nodes meet only that many others of their part of a token.
     """
+    # Parts never meet each other's hubs, and hubs cost little, so crowds are only cut for them if they are huge.
+    parts = F.ceil(F.col("rows") / (CROWD if hubs else TASK_ROWS)).cast("int")
+    cells = places.withColumn("parts", parts).withColumn("part", F.pmod("turn", F.col("parts")).cast("int"))
     if hubs:
-        cells = places.withColumn("with", F.col("part"))
+        cells = cells.withColumn("with", F.col("part"))
     else:
-        cells = places.withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
+        cells = cells.withColumn("with", F.explode(F.expr("sequence(0, parts - 1)")))
     low, high = F.least("part", "with"), F.greatest("part", "with")
     cells = cells.select(F.xxhash64("token", low, high).alias("cell"), F.xxhash64("crowd", low, high).alias("task"), "turn", "node", "place", "size",
-                         "matches", "component", "part", (F.col("part") == F.col("with")).alias("home"))
+                         "matches", "component", "part", (F.col("part") == F.col("with")).alias("home"), "rows")
+    if not hubs:  # hubs make few pairs
+        sketches = cells.where(F.col("rows") > SKETCHED).select("task", "node").distinct().join(chosen.select("node", "sketch"), "node")
+        cells = cells.unionByName(sketches, allowMissingColumns=True)
+    else:
+        cells = cells.withColumn("sketch", F.lit(None).cast("binary"))
+    cells = cells.drop("rows")
 
     sent = ("a", "b", "sizes", "matches", "met", "left")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         names = ("cell", "node", "place", "size", "matches", "component", "part", "home")
         rest, found, kept = np.empty((len(names), 0), np.int64), [], 0
+        known, sketches = {}, Sketches({})
+
+        def summed() -> np.ndarray:
+            rows = add_up_meetings(found)
+            return rows[:, ~too_different(sketches.least_differences(rows[0], rows[1]), rows[2], percent)]
+
         for batch in chain(batches, [None]):
             if batch is None:
                 full, rest = rest, None
             else:
+                own = batch.filter(batch.column("cell").is_null())  # sketches come before all meetings
+                if len(own):
+                    known.update(zip(own.column("node").to_pylist(), own.column("sketch").to_pylist()))
+                    batch = batch.filter(batch.column("cell").is_valid())
+                if known and len(batch):
+                    sketches, known = Sketches(known), {}
                 rest = np.concatenate([rest, [batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in names]], axis=1)
                 cut = np.searchsorted(rest[0], rest[0, -1]) if rest.shape[1] else 0
                 full, rest = rest[:, :cut], rest[:, cut:]
@@ -258,13 +319,13 @@ def candidates(places: DataFrame, percent: int, hubs: int | None = None) -> Data
                 found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), both[fit], least[fit], np.ones_like(i), left[fit]]))
                 kept += len(i)
                 if kept > KEPT_MEETINGS:
-                    found = [add_up_meetings(found)]
+                    found = [summed()]
                     kept = found[0].shape[1]
                     if kept > KEPT_MEETINGS // 2:
                         yield dict(zip(sent, found[0]))
                         found, kept = [], 0
         if kept:
-            yield dict(zip(sent, add_up_meetings(found)))
+            yield dict(zip(sent, summed()))
 
     # The tokens of one crowd go to one task, so that each pair's meetings are added up there before they are sent on.
     pairs = map_stream(cells.repartition("task").sortWithinPartitions("cell", "turn" if hubs else "component"), pair,
@@ -294,7 +355,7 @@ def listed(pairs: DataFrame, chosen: DataFrame) -> Callable[[pa.RecordBatch], pa
 
 
 def maybe_overlapping(pairs: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those whose sketches differ too much for sets that overlap enough."""
+    """``pairs`` without those whose sketches differ too much for sets that overlap enough, and how much the others differ: ``apart``."""
     near = listed(pairs, chosen)
 
     def find(batch: pa.RecordBatch) -> dict:
@@ -303,20 +364,32 @@ def maybe_overlapping(pairs: DataFrame, chosen: DataFrame, percent: int) -> Data
 
     def compare(batch: pa.RecordBatch) -> dict:
         apart = np.fromiter(map(least_difference, batch.column("one").to_pylist(), batch.column("other").to_pylist()), np.int64, len(batch))
-        fit = (100 + percent) * apart <= (100 - percent) * batch.column("sizes").to_numpy()
-        return {c: batch.column(c).to_numpy()[fit] for c in ("a", "b")}
+        fit = ~too_different(apart, batch.column("sizes").to_numpy(), percent)
+        return {"a": batch.column("a").to_numpy()[fit], "b": batch.column("b").to_numpy()[fit], "apart": apart[fit]}
 
     found = map_batches(chosen.select("id", "node", "sketch"), find, "node long, sketch binary")
     both = pairs.join(found.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a").join(
         found.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b")
-    return cut_lineage(map_batches(both, compare, "a long, b long"))
+    return cut_lineage(map_batches(both, compare, "a long, b long, apart long"))
 
 
-def one_each(pairs: DataFrame, deal: int) -> DataFrame:
-    """Of each node's ``pairs`` with nodes before it in the order of the ``deal``, the one with the first."""
+def closest(pairs: DataFrame, deal: int) -> DataFrame:
+    """Of each node's ``pairs`` with nodes before it in the order of the ``deal``, the one whose sketches differ least."""
     a, b = (F.struct(F.xxhash64(c, F.lit(deal)).alias("turn"), F.col(c).alias("node")) for c in ("a", "b"))
-    first = pairs.groupBy(F.greatest(a, b)["node"].alias("node")).agg(F.min(F.least(a, b))["node"].alias("hub"))
-    return first.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    first = pairs.groupBy(F.greatest(a, b)["node"].alias("node")).agg(F.min(F.struct("apart", F.least(a, b).alias("hub")))["hub"]["node"].alias("hub"))
+    return cut_lineage(first.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+
+
+def unconnected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose nodes are in different components by ``labels``."""
+    for c in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component")), c, "left")
+    return cut_lineage(pairs.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b", "apart"))
+
+
+def many(pairs: DataFrame) -> bool:
+    """Whether there are more than ``FEW`` pairs for each of their nodes."""
+    return pairs.count() > FEW * pairs.select("a").union(pairs.select("b")).distinct().count()
 
 
 def overlapping(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -357,24 +430,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = shared_prefixes(rows, counts, shingle_words, percent)
 
     tried = links = rows.sparkSession.createDataFrame([], "a long, b long")
-    labels, hubs = None, HUBS
+    labels = found = None
     for deal in count():
         places = cut_lineage(meeting_places(shared, labels, deal))
         shared = places.select(shared.columns)  # tokens whose nodes are all connected never matter again
-        pairs = cut_lineage(candidates(places, percent, hubs).join(tried, ["a", "b"], "left_anti"))
+        # Once no crowd is left that more hubs would connect, all others meet.
+        last = deal == DEALS or deal > 0 and (found.isEmpty() or places.where(F.col("rows") > CROWD).isEmpty())
+        hubs = None if last else HUBS
+        pairs = cut_lineage(candidates(places, chosen, percent, hubs).join(tried, ["a", "b"], "left_anti"))
         pairs = maybe_overlapping(pairs, chosen, percent)
-        if hubs:
-            pairs = cut_lineage(one_each(pairs, deal))
-        found = overlapping(pairs, rows, chosen, shingle_words, percent)
-        tried, links = tried.union(pairs), links.union(found)
-        if hubs is None:
-            break
+        earlier, links, tried = links, [], [tried]
+        for again in range(DEALS):
+            if not many(pairs):
+                break
+            some = closest(pairs, deal + again)
+            tried.append(some)
+            links.append(overlapping(some, rows, chosen, shingle_words, percent))
+            labels = connected_components(reduce(DataFrame.union, links, earlier), "a", "b")
+            pairs = unconnected(pairs.join(some, ["a", "b"], "left_anti"), labels)
+        found = reduce(DataFrame.union, links, overlapping(pairs, rows, chosen, shingle_words, percent))
+        links, tried = earlier.union(found), reduce(DataFrame.union, [*tried, pairs.select("a", "b")])
         labels = connected_components(links, "a", "b")
-        # Once no crowd is left that more hubs would connect, all others meet.
-        if deal + 1 == DEALS or found.isEmpty() or meeting_places(shared, labels).where(F.col("rows") > CROWD).isEmpty():
-            hubs = None
-    whole = connected_components(links, "a", "b")
-    named = chosen.join(whole, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if last:
+            break
+    named = chosen.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     groups = named.join(smallest, "component").select("node", "component_id")
     empty = described.where("size = 0").select("id", "size", F.col("id").alias("component_id"))
